@@ -7,11 +7,14 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as an NTZ literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", EPOCH, ts)
+    """Microseconds since 1970-01-01 of an NTZ timestamp, read as wall-clock time."""
+    return F.timestamp_diff("MICROSECOND", epoch(), ts)
 
 
 def whole_second(ts: Column) -> Column:
