@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.operators import audit, detect, reports, rules, upkeep
+from txnwatch.plans.adhoc import adhoc_sql_query
+from txnwatch.plans.loading import bank_data_load, incremental_txn_load
+from txnwatch.plans.reporting import dashboard_refresh, fraud_query_report
 from txnwatch.session import work_dir
 from txnwatch.sources import BankTables
 
@@ -19,6 +22,15 @@ from txnwatch.sources import BankTables
 REPORT_DATE = "2024-12-30"
 
 
+__all__ = [
+    "adhoc_sql_query",
+    "bank_data_load",
+    "incremental_txn_load",
+    "dashboard_refresh",
+    "fraud_query_report",
+]
+
+
 def _t(spark: SparkSession, root: str) -> BankTables:
     return BankTables.load(spark, root)
 
@@ -251,3 +263,4 @@ def append_transactions(spark: SparkSession, root: str, out_dir: str | None = No
     out = out_dir or work_dir(spark, "append_transactions")
     upkeep.append_transactions(t.txns, out)
     return upkeep.read_transactions_table(spark, out)
+

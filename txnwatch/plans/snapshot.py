@@ -1,0 +1,33 @@
+"""A consistent, deduplicated view of the bank tables shared by the queries of one job."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txnwatch.operators.common import distinct_txns
+from txnwatch.session import checkpoint_root
+from txnwatch.sources import BankTables
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    accounts: DataFrame
+    txns: DataFrame
+    alerts: DataFrame
+
+
+def take_snapshot(spark: SparkSession, root: str) -> Snapshot:
+    """Read the tables once and checkpoint them, so every query of a job sees one version.
+
+    Transactions are deduplicated before the checkpoint; the checkpoint keeps their
+    txn_id partitioning, so the queries' own dedupe steps need no further shuffle.
+    """
+    checkpoint_root(spark)
+    t = BankTables.load(spark, root)
+    return Snapshot(
+        accounts=t.accounts.checkpoint(eager=True),
+        txns=distinct_txns(t.txns).checkpoint(eager=True),
+        alerts=t.alerts.checkpoint(eager=True),
+    )
