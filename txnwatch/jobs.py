@@ -264,3 +264,68 @@ def append_transactions(spark: SparkSession, root: str, out_dir: str | None = No
     upkeep.append_transactions(t.txns, out)
     return upkeep.read_transactions_table(spark, out)
 
+
+
+# Flag classifier
+
+
+def _model_path(spark: SparkSession, model_dir: str | None) -> str:
+    return model_dir or work_dir(spark, "flag_model")
+
+
+def flag_classifier(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Train the flag model, save it to ``model_dir``, and score every transaction."""
+    from txnwatch.operators import model as M
+
+    t = _t(spark, root)
+    fitted = M.train_flag_model(t.txns, t.accounts)
+    path = _model_path(spark, model_dir)
+    fitted.write().overwrite().save(path)
+    return M.score(fitted, M.training_rows(t.txns, t.accounts), "txn_id")
+
+
+def score_feed_transactions(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Score the feed lines a load would take (first valid line per src_ref) with the saved model.
+
+    Without ``model_dir`` the model is trained first, exactly as ``flag_classifier`` does.
+    """
+    from pyspark.ml import PipelineModel
+
+    from txnwatch.operators import model as M
+
+    t = _t(spark, root)
+    if model_dir is None:
+        model_dir = _model_path(spark, None)
+        M.train_flag_model(t.txns, t.accounts).write().overwrite().save(model_dir)
+    fitted = PipelineModel.load(model_dir)
+    lines = upkeep.first_per_source(upkeep.loadable_feed(t.feed, t.accounts))
+    return M.score(fitted, M.feed_features(lines, t.txns, t.accounts), "src_ref")
+
+
+# Estimates
+
+
+def approx_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    from txnwatch.operators import approx
+
+    t = _t(spark, root)
+    return approx.approx_kpi_summary(t.txns, t.accounts, t.alerts)
+
+
+def approx_volume_by_account_type(spark: SparkSession, root: str) -> DataFrame:
+    from txnwatch.operators import approx
+
+    t = _t(spark, root)
+    return approx.approx_volume_by_account_type(t.txns, t.accounts)
+
+
+def approx_daily_trend(spark: SparkSession, root: str, days: int = 90, as_of: str | None = REPORT_DATE) -> DataFrame:
+    from txnwatch.operators import approx
+
+    return approx.approx_daily_trend(_t(spark, root).txns, days, as_of)
+
+
+def approx_high_frequency_accounts(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
+    from txnwatch.operators import approx
+
+    return approx.approx_high_frequency_accounts(_t(spark, root).txns, threshold)
