@@ -96,7 +96,7 @@ def train_flag_model(tx: DataFrame, acc: DataFrame) -> PipelineModel:
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001),
         ]
     )
     return pipeline.fit(train)

@@ -8,19 +8,15 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnwatch import schema as S
 from txnwatch.functions.hashing import seeded_choice
-from txnwatch.functions.money import mean_money, millions, percent, rupees
 from txnwatch.functions.text import fold
 from txnwatch.functions.times import epoch_micros, whole_second
 from txnwatch.operators import upkeep
-from txnwatch.operators.common import distinct_txns
 from txnwatch.streaming.core import (
     DEFAULT_LATENESS,
     EpochTable,
@@ -40,10 +36,6 @@ def _distinct_stream(txns: DataFrame, lateness: str) -> DataFrame:
     return drop_repeats(with_event_time(txns, "txn_date", lateness), "txn_id")
 
 
-def _schema_of(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
 # Stateless detectors: filter, then drop repeats, then append.
 
 
@@ -192,7 +184,7 @@ def volume_by_account_type_stream(
     return start(agg, out_dir, "update", upsert_writer(EpochTable(out_dir, "updates")))
 
 
-# Successive transactions with late data: keyed state per account and time bucket.
+# Successive transactions with late data: state kept as a table of seen rows.
 
 
 RAPID_SCHEMA = T.StructType(
@@ -204,80 +196,22 @@ RAPID_SCHEMA = T.StructType(
         T.StructField("mins_since_last", T.LongType()),
     ]
 )
-_RAPID_STATE = T.StructType(
+SEEN_SCHEMA = T.StructType(
     [
-        T.StructField("ids", T.ArrayType(T.LongType())),
-        T.StructField("micros", T.ArrayType(T.LongType())),
-        T.StructField("context", T.ArrayType(T.BooleanType())),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("bucket", T.LongType()),
+        T.StructField("txn_id", T.LongType()),
+        T.StructField("micros", T.LongType()),
+        T.StructField("is_context", T.BooleanType()),
+        T.StructField("week", T.LongType()),
     ]
 )
 
 
-def _rapid_state_fn(horizon_us: int, max_minutes: int, bucket_us: int, keep_ms: int):
-    def fn(key, batches, state):
-        account_id, bucket = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        parts = list(batches)
-        new = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        ids = new["txn_id"].to_numpy(np.int64)
-        micros = new["micros"].to_numpy(np.int64)
-        ctx = new["is_context"].to_numpy(bool)
-        fresh_ids = ids
-        if state.exists:
-            old_ids, old_micros, old_ctx = state.get
-            ids = np.concatenate([np.asarray(old_ids, np.int64), ids])
-            micros = np.concatenate([np.asarray(old_micros, np.int64), micros])
-            ctx = np.concatenate([np.asarray(old_ctx, bool), ctx])
-        _, first = np.unique(ids, return_index=True)
-        ids, micros, ctx = ids[first], micros[first], ctx[first]
-        order = np.lexsort((ids, micros))
-        ids, micros, ctx = ids[order], micros[order], ctx[order]
-        state.update((ids.tolist(), micros.tolist(), ctx.tolist()))
-        state.setTimeoutTimestamp((int(bucket) + 1) * bucket_us // 1000 + keep_ms)
-        if len(ids) < 2:
-            return
-        gap = micros[1:] - micros[:-1]
-        fresh = np.isin(ids, fresh_ids)
-        touched = fresh[1:] | fresh[:-1]
-        mins = gap // 60_000_000
-        hit = ~ctx[1:] & (gap < horizon_us) & (mins <= max_minutes) & touched
-        if hit.any():
-            yield pd.DataFrame(
-                {
-                    "account_id": np.full(int(hit.sum()), account_id, dtype=np.int64),
-                    "txn_id": ids[1:][hit],
-                    "txn_micros": micros[1:][hit],
-                    "prev_micros": micros[:-1][hit],
-                    "mins_since_last": mins[hit],
-                }
-            )
-
-    return fn
-
-
-def rapid_successive_stream(
-    txns: DataFrame,
-    out_dir: str,
-    max_minutes: int = 5,
-    bucket_seconds: int = 3600,
-    keep_seconds: int = 30 * 86400,
-    lateness: str = DEFAULT_LATENESS,
-):
-    """Successive transactions at most ``max_minutes`` whole minutes apart, late rows included.
-
-    Rows are keyed by (account, time bucket) and copied as context into the next bucket
-    when they lie within the horizon of its start, as in the batch detector. Each key's
-    state holds its rows; a late row recomputes its own predecessor and that of the row
-    after it, and every changed match is emitted again. The sink keeps, per txn_id, the
-    newest emission. State expires ``keep_seconds`` after its bucket closes in event time.
-    """
-    horizon = (max_minutes + 1) * 60
-    bucket_us = bucket_seconds * 1_000_000
-    micros = epoch_micros(F.col("txn_date"))
-    own = F.floor(micros / F.lit(bucket_us))
-    ahead = F.floor((micros + F.lit(horizon * 1_000_000)) / F.lit(bucket_us))
+def _slots(rows: DataFrame, horizon_us: int, bucket_us: int) -> DataFrame:
+    """Each row in its own time bucket, plus a context copy in the next bucket when near its start."""
+    own = F.floor(F.col("micros") / F.lit(bucket_us))
+    ahead = F.floor((F.col("micros") + F.lit(horizon_us)) / F.lit(bucket_us))
     slots = F.when(
         ahead != own,
         F.array(
@@ -285,18 +219,77 @@ def rapid_successive_stream(
             F.struct(ahead.alias("bucket"), F.lit(True).alias("is_context")),
         ),
     ).otherwise(F.array(F.struct(own.alias("bucket"), F.lit(False).alias("is_context"))))
-    rows = with_event_time(txns, "txn_date", lateness).select(
-        "account_id", "txn_id", micros.alias("micros"), "event_time", F.explode(slots).alias("slot")
-    )
-    rows = rows.select("account_id", "txn_id", "micros", "event_time", "slot.bucket", "slot.is_context")
-    matched = rows.groupBy("account_id", "bucket").applyInPandasWithState(
-        _rapid_state_fn(horizon * 1_000_000, max_minutes, bucket_us, keep_seconds * 1000),
-        RAPID_SCHEMA,
-        _RAPID_STATE,
-        "update",
-        "EventTimeTimeout",
+    return rows.select("account_id", "txn_id", "micros", F.explode(slots).alias("s")).select(
+        "account_id",
+        F.col("s.bucket").cast("long").alias("bucket"),
+        "txn_id",
+        "micros",
+        F.col("s.is_context").alias("is_context"),
+        F.floor(F.col("s.bucket") * F.lit(bucket_us) / F.lit(7 * 86_400_000_000)).cast("long").alias("week"),
     )
-    return start(matched, out_dir, "update", upsert_writer(EpochTable(out_dir, "updates")))
+
+
+def rapid_successive_stream(
+    txns: DataFrame, out_dir: str, max_minutes: int = 5, bucket_seconds: int = 3600
+):
+    """Successive transactions at most ``max_minutes`` whole minutes apart, late rows included.
+
+    Rows are slotted by (account, time bucket) with context copies into the next
+    bucket, as in the batch detector. Every epoch reads back only the stored rows of
+    the buckets it touches (the seen-rows table is partitioned by week, so the read is
+    pruned), windows them together with the new rows, and emits each match whose
+    transaction or predecessor is new. Repeated rows are recognised against the stored
+    rows, so no row is ever dropped for lateness. The sink keeps, per txn_id, the newest
+    emission.
+    """
+    spark = txns.sparkSession
+    horizon_us = (max_minutes + 1) * 60 * 1_000_000
+    bucket_us = bucket_seconds * 1_000_000
+    if horizon_us > bucket_us:
+        raise ValueError("the bucket must be at least max_minutes + 1 minutes long")
+    seen = EpochTable(out_dir, "seen")
+    updates = EpochTable(out_dir, "updates")
+    rows = txns.select("account_id", "txn_id", epoch_micros(F.col("txn_date")).alias("micros"))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        fresh = _slots(batch.dropDuplicates(["txn_id"]), horizon_us, bucket_us).withColumn("is_new", F.lit(1)).persist()
+        weeks = [r[0] for r in fresh.select("week").distinct().collect()]
+        keys = fresh.select("account_id", "bucket").distinct()
+        stored = (
+            seen.read(spark, SEEN_SCHEMA, before=epoch)
+            .where(F.col("week").isin(weeks))
+            .drop("epoch")
+            .join(keys, ["account_id", "bucket"], "left_semi")
+            .withColumn("is_new", F.lit(0))
+        )
+        merged = stored.unionByName(fresh).groupBy("account_id", "bucket", "txn_id", "micros", "is_context", "week").agg(
+            F.min("is_new").alias("is_new")
+        )
+        w = Window.partitionBy("account_id", "bucket").orderBy("micros", "txn_id")
+        lagged = merged.select(
+            "*",
+            F.lag("micros").over(w).alias("prev_micros"),
+            F.lag("is_new").over(w).alias("prev_new"),
+        )
+        gap = F.col("micros") - F.col("prev_micros")
+        hits = lagged.where(
+            ~F.col("is_context")
+            & F.col("prev_micros").isNotNull()
+            & (gap < horizon_us)
+            & ((F.col("is_new") == 1) | (F.col("prev_new") == 1))
+        ).select(
+            "account_id",
+            "txn_id",
+            F.col("micros").alias("txn_micros"),
+            "prev_micros",
+            F.floor(gap / F.lit(60_000_000)).cast("long").alias("mins_since_last"),
+        ).where(F.col("mins_since_last") <= max_minutes)
+        updates.write(hits, epoch)
+        news = merged.where(F.col("is_new") == 1).select(*SEEN_SCHEMA.fieldNames())
+        news.repartition("week").write.mode("overwrite").partitionBy("week").parquet(f"{seen.path}/epoch={epoch}")
+        fresh.unpersist()
+
+    return start(rows, out_dir, "append", write)
 
 
 # Alerts joined to transactions that may arrive before or after them.
