@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 def distinct_txns(tx: DataFrame, *columns: str) -> DataFrame:
     """One row per txn_id, projected to ``columns`` (all when none are given).
 
-    Rows with the same txn_id are exact copies, so any copy may stand for the
-    transaction. The dedupe shuffles on txn_id, which is uniform even when one account
-    holds a large share of the rows; joins on txn_id reuse that partitioning.
+    Rows with the same txn_id are exact copies, so a distinct over the projected
+    columns keeps one per transaction. Rows are hash-partitioned on txn_id first, which
+    is uniform even when one account holds a large share of the rows; the distinct then
+    runs as a hash aggregate inside those partitions, and joins on txn_id reuse them.
     """
     cols = list(columns) if columns else tx.columns
     if "txn_id" not in cols:
         cols = ["txn_id", *cols]
-    return tx.select(*cols).dropDuplicates(["txn_id"])
+    return tx.select(*cols).repartition("txn_id").distinct()
 
 
 def top(df: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:

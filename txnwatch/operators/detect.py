@@ -57,17 +57,18 @@ def high_frequency_detail(
 def outlier_rows(tx: DataFrame, acc: DataFrame, k: float = 3) -> DataFrame:
     """Every transaction above its account's mean plus ``k`` population standard deviations.
 
-    The statistics cover the account's whole history, the candidate included. A
-    population z-score cannot exceed ``sqrt(n - 1)``, so accounts with ``n <= k*k + 1``
-    transactions cannot match and are dropped before the join back, which also keeps
-    boundary cases exact. The per-account statistics are account-sized; the join back
-    to transactions is planned by AQE (broadcast when small, skew-split otherwise).
-    Columns: the transaction's txn_id, account_id, txn_date, amount and is_flagged, the
-    account's customer_name, ``account_avg`` (exact, rounded to cents) and ``bound``.
+    The statistics cover the account's whole history, the candidate included, over
+    distinct transactions. A population z-score cannot exceed ``sqrt(n - 1)``, so
+    accounts with ``n <= k*k + 1`` transactions cannot match and are dropped, which also
+    keeps boundary cases exact. The account-sized statistics are joined to the raw rows
+    (AQE broadcasts them when small, else skew-splits the join), and only the matches,
+    a small share, are deduplicated. Columns: the transaction's txn_id, account_id,
+    txn_date, amount and is_flagged, the account's customer_name, ``account_avg`` (exact,
+    rounded to cents) and ``bound``.
     """
-    d = distinct_txns(tx, "txn_id", "account_id", "txn_date", "amount", "is_flagged")
     stats = (
-        d.groupBy("account_id")
+        distinct_txns(tx, "txn_id", "account_id", "amount")
+        .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("amount").alias("total"),
@@ -82,7 +83,9 @@ def outlier_rows(tx: DataFrame, acc: DataFrame, k: float = 3) -> DataFrame:
             ((F.col("total") / F.col("n")).cast("double") + F.lit(float(k)) * F.col("sd")).alias("bound"),
         )
     )
-    return d.join(stats, "account_id").where(F.col("amount").cast("double") > F.col("bound"))
+    rows = tx.select("txn_id", "account_id", "txn_date", "amount", "is_flagged")
+    hits = rows.join(stats, "account_id").where(F.col("amount").cast("double") > F.col("bound"))
+    return hits.dropDuplicates(["txn_id"])
 
 
 def amount_outliers(tx: DataFrame, acc: DataFrame, k: float = 3, limit: int | None = 20) -> DataFrame:
