@@ -102,4 +102,4 @@ def alert_timing_check(al: DataFrame, tx: DataFrame, min_delay: int = 1, max_del
 def flagged_without_alert(tx: DataFrame, al: DataFrame) -> DataFrame:
     """Flagged transactions (is_flagged = 1) that no alert points to."""
     flagged = tx.where(F.col("is_flagged") == 1).select("txn_id", "account_id", "txn_date", "amount")
-    return flagged.dropDuplicates(["txn_id"]).join(al.select("txn_id"), "txn_id", "left_anti")
+    return flagged.distinct().join(al.select("txn_id"), "txn_id", "left_anti")

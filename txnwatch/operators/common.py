@@ -6,20 +6,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def distinct_txns(tx: DataFrame, *columns: str) -> DataFrame:
     """One row per txn_id, projected to ``columns`` (all when none are given).
 
-    Rows with the same txn_id are exact copies, so a distinct over the projected
-    columns keeps one per transaction. Rows are hash-partitioned on txn_id first, which
-    is uniform even when one account holds a large share of the rows; the distinct then
-    runs as a hash aggregate inside those partitions, and joins on txn_id reuse them.
+    Rows with the same txn_id are exact copies, so any copy may stand for the
+    transaction. Spark places the shuffle only where the input is not already
+    partitioned suitably, so a deduplicated, txn_id-partitioned snapshot costs nothing
+    here. Fixed-width projections dedupe on txn_id (a hash aggregate whose txn_id
+    partitioning later joins on txn_id reuse); projections with text columns use a
+    distinct over all projected columns, which also stays a hash aggregate. Both
+    partitionings include txn_id, so they are uniform even when one account holds a
+    large share of the rows.
     """
     cols = list(columns) if columns else tx.columns
     if "txn_id" not in cols:
         cols = ["txn_id", *cols]
-    return tx.select(*cols).repartition("txn_id").distinct()
+    projected = tx.select(*cols)
+    if any(isinstance(f.dataType, (T.StringType, T.BinaryType)) for f in projected.schema.fields):
+        return projected.distinct()
+    return projected.dropDuplicates(["txn_id"])
+
+
+def txn_partitioned_distinct(tx: DataFrame) -> DataFrame:
+    """All columns, one row per txn_id, hash-partitioned on txn_id (for snapshots)."""
+    return tx.repartition("txn_id").distinct()
 
 
 def top(df: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:

@@ -85,7 +85,7 @@ def outlier_rows(tx: DataFrame, acc: DataFrame, k: float = 3) -> DataFrame:
     )
     rows = tx.select("txn_id", "account_id", "txn_date", "amount", "is_flagged")
     hits = rows.join(stats, "account_id").where(F.col("amount").cast("double") > F.col("bound"))
-    return hits.dropDuplicates(["txn_id"])
+    return hits.distinct()
 
 
 def amount_outliers(tx: DataFrame, acc: DataFrame, k: float = 3, limit: int | None = 20) -> DataFrame:
@@ -191,15 +191,16 @@ def city_mismatch(tx: DataFrame, acc: DataFrame, limit: int | None = 20) -> Data
     t = (
         tx.select("txn_id", "account_id", F.col("city").alias("txn_city"), "amount", "txn_date", "is_flagged")
         .where(F.col("txn_city").isNotNull())
-        .withColumn("txn_key", fold(F.col("txn_city")))
     )
+    # Most transactions carry the home city verbatim; only differing strings are folded.
+    differs = (F.col("txn_city") != F.col("account_city")) & (fold(F.col("txn_city")) != F.col("home_key"))
     hits = (
         t.join(home, "account_id")
-        .where(F.col("txn_key") != F.col("home_key"))
+        .where(differs)
         .select(
             "txn_id", "account_id", "customer_name", "account_city", "txn_city", "amount", "txn_date", "is_flagged"
         )
-        .dropDuplicates(["txn_id"])
+        .distinct()
     )
     return top(hits, [F.desc("amount"), F.asc("txn_id")], limit)
 
@@ -215,18 +216,18 @@ def late_night_large_transfers(
         & (hour >= start_hour)
         & (hour < end_hour)
     )
-    return hits.dropDuplicates(["txn_id"])
+    return hits.distinct()
 
 
 def round_amounts(tx: DataFrame, unit: int | Decimal = 1000) -> DataFrame:
     """Transactions whose amount is a positive exact multiple of ``unit`` (decimal arithmetic)."""
     u = F.lit(Decimal(str(unit)))
     hits = tx.select(*TXN_COLUMNS).where((F.col("amount") > 0) & (F.col("amount") % u == 0))
-    return hits.dropDuplicates(["txn_id"])
+    return hits.distinct()
 
 
 def running_amount_outliers(
-    tx: DataFrame, k: float = 3, min_history: int = 10, bucket_seconds: int = 86400
+    tx: DataFrame, k: float = 3, min_history: int = 10, bucket_seconds: int = 3600
 ) -> DataFrame:
     """Transactions above mean + ``k`` population deviations of the account's earlier ones.
 

@@ -186,17 +186,20 @@ def sample_flags(keys: DataFrame, key: str, rate: float | Decimal = Decimal("0.0
     reach the driver), and only the few keys sharing the boundary histogram cell are
     ranked exactly.
     """
+    checkpoint_root(keys.sparkSession)
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
     hashed = distinct.withColumn("_h", seeded_hash(seed, F.col(key), salt="flag"))
     hashed = hashed.withColumn("_b1", F.shiftright("_h", 48)).withColumn(
         "_b2", F.shiftright("_h", 32).bitwiseAND(F.lit(0xFFFF))
     )
+    # Counted, histogrammed twice and flagged: computed once, read four times.
+    hashed = hashed.checkpoint(eager=True)
     n = hashed.count()
     k = int(math.floor(Decimal(n) * Decimal(str(rate))))
     if k <= 0:
-        return distinct.withColumn("is_flagged", F.lit(0))
+        return hashed.select(key, F.lit(0).alias("is_flagged"))
     if k >= n:
-        return distinct.withColumn("is_flagged", F.lit(1))
+        return hashed.select(key, F.lit(1).alias("is_flagged"))
     b1, need = _cut(hashed.groupBy("_b1").count().collect(), k)
     cell = hashed.where(F.col("_b1") == b1)
     b2, need = _cut(cell.groupBy("_b2").count().collect(), need)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.operators.common import distinct_txns
+from txnwatch.operators.common import txn_partitioned_distinct
 from txnwatch.session import checkpoint_root
 from txnwatch.sources import BankTables
 
@@ -28,6 +28,6 @@ def take_snapshot(spark: SparkSession, root: str) -> Snapshot:
     t = BankTables.load(spark, root)
     return Snapshot(
         accounts=t.accounts.checkpoint(eager=True),
-        txns=distinct_txns(t.txns).checkpoint(eager=True),
+        txns=txn_partitioned_distinct(t.txns).checkpoint(eager=True),
         alerts=t.alerts.checkpoint(eager=True),
     )

@@ -6,7 +6,6 @@ a folder of Parquet files.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +40,6 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isfile(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -75,7 +75,8 @@ def city_mismatch_stream(txns: DataFrame, accounts: DataFrame, out_dir: str, lat
         .withColumn("home_key", fold(F.col("account_city")))
     )
     t = txns.where(F.col("city").isNotNull()).withColumnRenamed("city", "txn_city")
-    hits = t.join(home, "account_id").where(fold(F.col("txn_city")) != F.col("home_key"))
+    differs = (F.col("txn_city") != F.col("account_city")) & (fold(F.col("txn_city")) != F.col("home_key"))
+    hits = t.join(home, "account_id").where(differs)
     return start(_distinct_stream(hits, lateness).select(*CITY_COLUMNS), out_dir, "append")
 
 
