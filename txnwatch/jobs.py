@@ -138,6 +138,11 @@ def account_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     return reports.account_daily_activity(_t(spark, root).txns)
 
 
+def merchant_concentration(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.merchant_concentration(t.txns, t.accounts)
+
+
 # Rule engine
 
 

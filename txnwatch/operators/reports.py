@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.money import mean_money, millions, percent, rupees
+from txnwatch.functions.money import cents, mean_money, millions, percent, rupees
 from txnwatch.functions.times import trailing_start
 from txnwatch.operators.common import distinct_txns, top
 
@@ -283,3 +283,37 @@ def account_daily_activity(tx: DataFrame) -> DataFrame:
         "first_txn_at",
         "last_txn_at",
     )
+
+
+def merchant_concentration(tx: DataFrame, acc: DataFrame) -> DataFrame:
+    """Per account, how much of its payee volume goes to its single largest merchant.
+
+    Over distinct transactions with a merchant, of existing accounts: merchant_txns,
+    merchants (distinct payees), merchant_volume (exact), the top merchant by volume
+    (ties to the smaller name), its volume and its share in percent, rounded once to two
+    decimals, half up. A high share flags accounts that funnel money to one payee.
+    Two aggregation levels (per account and merchant, then per account) keep hot
+    accounts in partial aggregates; no per-account window is needed.
+    """
+    d = distinct_txns(tx, "txn_id", "account_id", "merchant", "amount").where(F.col("merchant").isNotNull())
+    per_payee = d.groupBy("account_id", "merchant").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("volume")
+    )
+    per_account = per_payee.groupBy("account_id").agg(
+        F.sum("n").alias("merchant_txns"),
+        F.count(F.lit(1)).alias("merchants"),
+        F.sum("volume").alias("merchant_volume"),
+        F.min(F.struct((-F.col("volume")).alias("neg_volume"), F.col("merchant"))).alias("top"),
+    )
+    joined = per_account.join(acc.select("account_id", "account_type"), "account_id")
+    top_volume = (-F.col("top.neg_volume")).cast("decimal(25,2)")
+    return joined.select(
+        "account_id",
+        "account_type",
+        F.col("merchant_txns").cast("bigint"),
+        F.col("merchants").cast("bigint"),
+        F.col("merchant_volume").cast("decimal(25,2)").alias("merchant_volume"),
+        F.col("top.merchant").alias("top_merchant"),
+        top_volume.alias("top_merchant_volume"),
+        percent(cents(top_volume), cents(F.col("merchant_volume")), 2, 5).alias("top_share_pct"),
+    )

@@ -121,6 +121,31 @@ def high_frequency_stream(
     return start(agg, out_dir, "update", upsert_writer(EpochTable(out_dir, "updates")))
 
 
+ACTIVITY_SCHEMA = T.StructType(
+    [
+        T.StructField("account_id", T.LongType()),
+        T.StructField("txn_day", T.DateType()),
+        T.StructField("txn_count", T.LongType()),
+        T.StructField("flagged_count", T.LongType()),
+        T.StructField("total_amount", T.DecimalType(25, 2)),
+        T.StructField("first_txn_at", T.TimestampNTZType()),
+        T.StructField("last_txn_at", T.TimestampNTZType()),
+    ]
+)
+
+
+def account_daily_activity_stream(txns: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS):
+    """Per account and day: count, flagged count, exact volume, first and last time, kept current."""
+    agg = _distinct_stream(txns, lateness).groupBy("account_id", F.to_date("txn_date").alias("txn_day")).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.count_if(F.col("is_flagged") == 1).alias("flagged_count"),
+        F.sum("amount").cast("decimal(25,2)").alias("total_amount"),
+        F.min("txn_date").alias("first_txn_at"),
+        F.max("txn_date").alias("last_txn_at"),
+    )
+    return start(agg, out_dir, "update", upsert_writer(EpochTable(out_dir, "updates")))
+
+
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("n", T.LongType()),
