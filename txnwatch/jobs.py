@@ -15,7 +15,7 @@ from txnwatch.operators import audit, detect, reports, rules, upkeep
 from txnwatch.plans.adhoc import adhoc_sql_query
 from txnwatch.plans.loading import bank_data_load, incremental_txn_load
 from txnwatch.plans.reporting import dashboard_refresh, fraud_query_report
-from txnwatch.session import work_dir
+from txnwatch.session import checkpoint_root, work_dir
 from txnwatch.sources import BankTables
 
 # The reporting date of the trailing trends; the given tables end on 2024-12-30.
@@ -283,10 +283,13 @@ def flag_classifier(spark: SparkSession, root: str, model_dir: str | None = None
     from txnwatch.operators import model as M
 
     t = _t(spark, root)
-    fitted = M.train_flag_model(t.txns, t.accounts)
+    checkpoint_root(spark)
+    # Features are read by every training pass and by the scoring pass: build them once.
+    rows = M.training_rows(t.txns, t.accounts).checkpoint(eager=True)
+    fitted = M.train_flag_model(t.txns, t.accounts, rows)
     path = _model_path(spark, model_dir)
     fitted.write().overwrite().save(path)
-    return M.score(fitted, M.training_rows(t.txns, t.accounts), "txn_id")
+    return M.score(fitted, rows, "txn_id")
 
 
 def score_feed_transactions(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
@@ -301,7 +304,9 @@ def score_feed_transactions(spark: SparkSession, root: str, model_dir: str | Non
     t = _t(spark, root)
     if model_dir is None:
         model_dir = _model_path(spark, None)
-        M.train_flag_model(t.txns, t.accounts).write().overwrite().save(model_dir)
+        checkpoint_root(spark)
+        rows = M.training_rows(t.txns, t.accounts).checkpoint(eager=True)
+        M.train_flag_model(t.txns, t.accounts, rows).write().overwrite().save(model_dir)
     fitted = PipelineModel.load(model_dir)
     lines = upkeep.first_per_source(upkeep.loadable_feed(t.feed, t.accounts))
     return M.score(fitted, M.feed_features(lines, t.txns, t.accounts), "src_ref")

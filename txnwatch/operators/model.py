@@ -89,9 +89,13 @@ def is_held_out(txn_id) -> F.Column:
     return txn_id % 5 == 0
 
 
-def train_flag_model(tx: DataFrame, acc: DataFrame) -> PipelineModel:
-    """Fit the pipeline on known flags outside the held-out rows."""
-    rows = training_rows(tx, acc)
+def train_flag_model(tx: DataFrame, acc: DataFrame, rows: DataFrame | None = None) -> PipelineModel:
+    """Fit the pipeline on known flags outside the held-out rows.
+
+    ``rows`` may pass precomputed ``training_rows`` (for instance checkpointed, when the
+    same rows are scored afterwards).
+    """
+    rows = training_rows(tx, acc) if rows is None else rows
     train = rows.where(F.col("label").isNotNull() & ~is_held_out(F.col("txn_id")))
     pipeline = Pipeline(
         stages=[
