@@ -112,3 +112,14 @@ def test_flag_classifier_quality_and_feed_scores(spark, scratch):
     got = M.score(fitted, M.feed_features(line, t.txns, t.accounts), "src_ref").first().score
     want = scores.join(stored.select("txn_id"), "txn_id").first().score
     assert abs(got - want) < 1e-12
+
+
+def test_same_input_same_model_scores_and_alerts(spark, root, tables, scratch):
+    a = jobs.flag_classifier(spark, root, model_dir=f"{scratch}/m1")
+    b = jobs.flag_classifier(spark, root, model_dir=f"{scratch}/m2")
+    assert a.join(b.withColumnRenamed("score", "other"), "txn_id").where(F.col("score") != F.col("other")).count() == 0
+    first = upkeep.derive_alerts(tables.txns, tables.alerts, tables.rules, seed=7)
+    second = upkeep.derive_alerts(tables.txns.repartition(5), tables.alerts, tables.rules, seed=7)
+    assert keyset(first, "alert_id", "txn_id", "rule_triggered", "flagged_at") == keyset(
+        second, "alert_id", "txn_id", "rule_triggered", "flagged_at"
+    )
