@@ -39,44 +39,53 @@ def _t(spark: SparkSession, root: str) -> BankTables:
 
 
 def volume_by_account_type(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction count, exact total, mean amount and flag sum per account type, busiest first."""
     t = _t(spark, root)
     return reports.volume_by_account_type(t.txns, t.accounts)
 
 
 def high_frequency_accounts(spark: SparkSession, root: str, threshold: int = 10, limit: int | None = 20) -> DataFrame:
+    """The busiest account-days with more than ``threshold`` transactions on one calendar day."""
     t = _t(spark, root)
     return detect.high_frequency_accounts(t.txns, t.accounts, threshold, limit)
 
 
 def amount_outliers(spark: SparkSession, root: str, k: float = 3, limit: int | None = 20) -> DataFrame:
+    """The largest transactions above their account's mean plus ``k`` population deviations."""
     t = _t(spark, root)
     return detect.amount_outliers(t.txns, t.accounts, k, limit)
 
 
 def rapid_successive(spark: SparkSession, root: str, max_minutes: int = 5, limit: int | None = 20) -> DataFrame:
+    """The closest pairs: transactions at most ``max_minutes`` whole minutes after the account's previous one."""
     t = _t(spark, root)
     return detect.rapid_successive(t.txns, max_minutes, limit)
 
 
 def city_mismatch(spark: SparkSession, root: str, limit: int | None = 20) -> DataFrame:
+    """The largest transactions made outside the account's home city (case and accents ignored)."""
     t = _t(spark, root)
     return detect.city_mismatch(t.txns, t.accounts, limit)
 
 
 def alert_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Alert count, exact amount total and mean per alert rule and account type."""
     t = _t(spark, root)
     return reports.alert_summary(t.alerts, t.txns, t.accounts)
 
 
 def late_night_large_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Every transfer of at least 100,000.00 made between midnight and 4 a.m."""
     return detect.late_night_large_transfers(_t(spark, root).txns)
 
 
 def round_amounts(spark: SparkSession, root: str, unit: int = 1000) -> DataFrame:
+    """Every transaction whose amount is a positive exact multiple of ``unit``."""
     return detect.round_amounts(_t(spark, root).txns, unit)
 
 
 def running_amount_outliers(spark: SparkSession, root: str, k: float = 3, min_history: int = 10) -> DataFrame:
+    """Transactions judged against their account's earlier history only."""
     return detect.running_amount_outliers(_t(spark, root).txns, k, min_history)
 
 
@@ -84,15 +93,18 @@ def running_amount_outliers(spark: SparkSession, root: str, k: float = 3, min_hi
 
 
 def account_types(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct account types, the choices of the dashboard filter."""
     return reports.account_types(_t(spark, root).accounts)
 
 
 def kpi_summary(spark: SparkSession, root: str, account_type: str | None = None) -> DataFrame:
+    """One row of headline figures, optionally for one account type (alerts stay global)."""
     t = _t(spark, root)
     return reports.kpi_summary(t.txns, t.accounts, t.alerts, account_type)
 
 
 def flagged_by_account_type(spark: SparkSession, root: str) -> DataFrame:
+    """Total and flagged transaction counts per account type, for the bar chart."""
     t = _t(spark, root)
     return reports.flagged_by_account_type(t.txns, t.accounts)
 
@@ -100,25 +112,30 @@ def flagged_by_account_type(spark: SparkSession, root: str) -> DataFrame:
 def daily_trend(
     spark: SparkSession, root: str, account_type: str | None = None, days: int = 90, as_of: str | None = REPORT_DATE
 ) -> DataFrame:
+    """Daily totals and flagged counts since midnight ``days`` before ``as_of``, with no upper bound."""
     t = _t(spark, root)
     return reports.daily_trend(t.txns, t.accounts, account_type, days, as_of)
 
 
 def alerts_by_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Alert count per exact rule label."""
     return reports.alerts_by_rule(_t(spark, root).alerts)
 
 
 def recent_alerts(spark: SparkSession, root: str, limit: int | None = 10) -> DataFrame:
+    """The most recent alerted transactions with formatted amount and an exact city check."""
     t = _t(spark, root)
     return reports.recent_alerts(t.txns, t.accounts, t.alerts, limit)
 
 
 def high_frequency_detail(spark: SparkSession, root: str, threshold: int = 10, limit: int | None = 15) -> DataFrame:
+    """Busy account-days with account type and that day's flagged count."""
     t = _t(spark, root)
     return detect.high_frequency_detail(t.txns, t.accounts, threshold, limit)
 
 
 def kpi_by_account_type(spark: SparkSession, root: str) -> DataFrame:
+    """The headline figures for every filter choice at once: all accounts and each type."""
     t = _t(spark, root)
     return reports.kpi_by_account_type(t.txns, t.accounts, t.alerts)
 
@@ -126,19 +143,23 @@ def kpi_by_account_type(spark: SparkSession, root: str) -> DataFrame:
 def daily_trend_by_account_type(
     spark: SparkSession, root: str, days: int = 90, as_of: str | None = REPORT_DATE
 ) -> DataFrame:
+    """The trailing daily trend for all accounts and for every account type."""
     t = _t(spark, root)
     return reports.daily_trend_by_account_type(t.txns, t.accounts, days, as_of)
 
 
 def flag_split(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and shares of clean and flagged transactions."""
     return reports.flag_split(_t(spark, root).txns)
 
 
 def account_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and calendar day: count, flagged count, volume, first and last time."""
     return reports.account_daily_activity(_t(spark, root).txns)
 
 
 def merchant_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, payee volume and the share of its largest merchant."""
     t = _t(spark, root)
     return reports.merchant_concentration(t.txns, t.accounts)
 
@@ -147,26 +168,31 @@ def merchant_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_engine_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every hit of the five detection rules over transactions of existing accounts, unlimited."""
     t = _t(spark, root)
     return rules.rule_engine_alerts(t.txns, t.accounts)
 
 
 def daily_rule_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Detection-rule hits per calendar day and rule."""
     t = _t(spark, root)
     return rules.daily_rule_hits(rules.rule_engine_alerts(t.txns, t.accounts))
 
 
 def detector_flag_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per detection rule: hits, flagged hits, precision and recall against the stored flags."""
     t = _t(spark, root)
     return rules.detector_flag_agreement(t.txns, t.accounts, rules.rule_engine_alerts(t.txns, t.accounts))
 
 
 def alert_rule_confirmation(spark: SparkSession, root: str) -> DataFrame:
+    """Per alert label: alerts, and how many the same-named detection rule confirms."""
     t = _t(spark, root)
     return rules.alert_rule_confirmation(t.alerts, t.txns, rules.rule_engine_alerts(t.txns, t.accounts))
 
 
 def account_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per account: activity, flags, alerts, hits of each rule and busy days."""
     t = _t(spark, root)
     return rules.account_risk_profile(t.txns, t.accounts, t.alerts, rules.rule_engine_alerts(t.txns, t.accounts))
 
@@ -175,21 +201,25 @@ def account_risk_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the declared not-null, length, primary-key and foreign-key constraints."""
     t = _t(spark, root)
     return audit.check_integrity(t.accounts, t.txns, t.alerts)
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored row counts of the three tables and the flagged count with its percentage."""
     t = _t(spark, root)
     return audit.load_audit(t.accounts, t.txns, t.alerts)
 
 
 def alert_timing_check(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts raised outside 1 to 300 seconds after their transaction."""
     t = _t(spark, root)
     return audit.alert_timing_check(t.alerts, t.txns)
 
 
 def flagged_without_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged transactions that have no alert."""
     t = _t(spark, root)
     return audit.flagged_without_alert(t.txns, t.alerts)
 
@@ -198,10 +228,12 @@ def flagged_without_alert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The transactions export with repeated rows removed, one row per txn_id."""
     return upkeep.dedupe_transactions(_t(spark, root).txns)
 
 
 def conform_txn_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Valid feed lines cast to the declared transaction types, flag 0."""
     return upkeep.conform_txn_feed(_t(spark, root).feed)
 
 
@@ -214,26 +246,31 @@ def feed_quarantine(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def fill_home_city(spark: SparkSession, root: str) -> DataFrame:
+    """Each feed line's own city, else its account's home city."""
     t = _t(spark, root)
     return upkeep.fill_home_city(t.feed, t.accounts)
 
 
 def repair_txn_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions with a missing city filled from the account's home city."""
     t = _t(spark, root)
     return upkeep.repair_txn_cities(t.txns, t.accounts)
 
 
 def assign_txn_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive new txn_ids after the largest existing one, in feed order."""
     t = _t(spark, root)
     lines = upkeep.conform_txn_feed(t.feed).select("batch_id", "line_no")
     return upkeep.assign_txn_ids(lines, t.txns).select("batch_id", "line_no", "txn_id")
 
 
 def flag_sample(spark: SparkSession, root: str, rate: float = 0.05, seed: int = 42) -> DataFrame:
+    """An exact, reproducible ``rate`` share of the distinct feed records flagged."""
     return upkeep.sample_flags(_t(spark, root).feed, "src_ref", rate, seed)
 
 
 def derive_alerts(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """One new alert per flagged transaction that has none yet."""
     t = _t(spark, root)
     return upkeep.derive_alerts(t.txns, t.alerts, t.rules, seed)
 
@@ -316,6 +353,7 @@ def score_feed_transactions(spark: SparkSession, root: str, model_dir: str | Non
 
 
 def approx_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Fast estimates of the headline figures (sketch counts, no transaction shuffle)."""
     from txnwatch.operators import approx
 
     t = _t(spark, root)
@@ -323,6 +361,7 @@ def approx_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_volume_by_account_type(spark: SparkSession, root: str) -> DataFrame:
+    """Fast estimates of the per-type volume figures."""
     from txnwatch.operators import approx
 
     t = _t(spark, root)
@@ -330,12 +369,14 @@ def approx_volume_by_account_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_trend(spark: SparkSession, root: str, days: int = 90, as_of: str | None = REPORT_DATE) -> DataFrame:
+    """Fast estimates of the daily trend."""
     from txnwatch.operators import approx
 
     return approx.approx_daily_trend(_t(spark, root).txns, days, as_of)
 
 
 def approx_high_frequency_accounts(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
+    """Busy account-days found with a raw-count bound and exact counts on candidates."""
     from txnwatch.operators import approx
 
     return approx.approx_high_frequency_accounts(_t(spark, root).txns, threshold)

@@ -311,6 +311,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def with_txn_month(tx: DataFrame) -> DataFrame:
+    """Add txn_month, the first day of the calendar month of txn_date (the partition key)."""
     return tx.withColumn("txn_month", F.trunc(F.to_date("txn_date"), "MM"))
 
 

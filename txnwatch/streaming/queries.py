@@ -40,6 +40,7 @@ def _distinct_stream(txns: DataFrame, lateness: str) -> DataFrame:
 
 
 def late_night_large_transfers_stream(txns: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS):
+    """Late-night large transfers, repeats dropped, appended to the file sink."""
     hour = F.hour("txn_date")
     hits = txns.where(
         (F.col("txn_type") == "Transfer") & (F.col("amount") >= F.lit(Decimal("100000.00"))) & (hour < 4)
@@ -48,6 +49,7 @@ def late_night_large_transfers_stream(txns: DataFrame, out_dir: str, lateness: s
 
 
 def round_amounts_stream(txns: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS):
+    """Positive multiples of 1,000.00, repeats dropped, appended to the file sink."""
     hits = txns.where((F.col("amount") > 0) & (F.col("amount") % F.lit(Decimal(1000)) == 0))
     return start(_distinct_stream(hits, lateness).select(*TXN_COLUMNS), out_dir, "append")
 
@@ -170,6 +172,7 @@ ALERT_COUNT_SCHEMA = T.StructType([T.StructField("total_alerts", T.LongType())])
 
 
 def alert_count_stream(alerts: DataFrame, out_dir: str):
+    """Running count of alert rows (alerts are unique, so no dedupe is needed)."""
     agg = alerts.agg(F.count(F.lit(1)).alias("total_alerts"))
     return start(agg, out_dir, "update", upsert_writer(EpochTable(out_dir, "updates")))
 
@@ -180,6 +183,7 @@ RULE_COUNT_SCHEMA = T.StructType(
 
 
 def alerts_by_rule_stream(alerts: DataFrame, out_dir: str):
+    """Running alert count per exact rule label."""
     agg = alerts.groupBy("rule_triggered").agg(F.count(F.lit(1)).alias("total"))
     return start(agg, out_dir, "update", upsert_writer(EpochTable(out_dir, "updates")))
 
@@ -197,6 +201,7 @@ VOLUME_SCHEMA = T.StructType(
 def volume_by_account_type_stream(
     txns: DataFrame, accounts: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS
 ):
+    """Running per-type count, exact total and flag sum over transactions of existing accounts."""
     t = txns.join(accounts.select("account_id", "account_type"), "account_id")
     agg = (
         _distinct_stream(t, lateness)
