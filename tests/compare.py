@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and reference results."""
+"""Row comparison between Spark results and the DuckDB statements of the same queries."""
 
 from __future__ import annotations
 
