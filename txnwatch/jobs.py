@@ -3,7 +3,8 @@
 Each function takes a session and the folder holding ``bank_accounts``, ``bank_txns``,
 ``fraud_alerts``, ``txn_landing`` and ``fraud_rules`` (``<name>.parquet`` each) and
 returns a DataFrame. Jobs that write tables put them in a new folder under the
-session's shared checkpoint folder unless ``out_dir`` is given.
+session's shared checkpoint folder unless ``out_dir`` is given; an ``out_dir`` must not
+hold those tables yet, since nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -241,7 +242,7 @@ def feed_quarantine(spark: SparkSession, root: str, out_dir: str | None = None)
     """Rejected feed lines, also written as a quarantine table."""
     t = _t(spark, root)
     out = out_dir or work_dir(spark, "feed_quarantine")
-    upkeep.feed_quarantine(t.feed, t.accounts).write.mode("overwrite").parquet(out)
+    upkeep.feed_quarantine(t.feed, t.accounts).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -281,9 +282,9 @@ def cascade_delete_accounts(spark: SparkSession, root: str, out_dir: str | None
     keys = t.accounts.where(F.col("account_id") % 10 == 0).select("account_id")
     accounts, txns, alerts, removed = upkeep.delete_accounts(t.accounts, t.txns, t.alerts, keys)
     out = out_dir or work_dir(spark, "cascade_delete_accounts")
-    accounts.write.mode("overwrite").parquet(f"{out}/bank_accounts.parquet")
-    txns.write.mode("overwrite").parquet(f"{out}/bank_txns.parquet")
-    alerts.write.mode("overwrite").parquet(f"{out}/fraud_alerts.parquet")
+    accounts.write.mode("errorifexists").parquet(f"{out}/bank_accounts.parquet")
+    txns.write.mode("errorifexists").parquet(f"{out}/bank_txns.parquet")
+    alerts.write.mode("errorifexists").parquet(f"{out}/fraud_alerts.parquet")
     return removed
 
 
@@ -294,8 +295,8 @@ def cascade_delete_transactions(spark: SparkSession, root: str, out_dir: str | N
     keys = t.txns.select("txn_id").where(doomed).unionByName(t.alerts.select("txn_id").where(doomed)).distinct()
     txns, alerts, removed = upkeep.delete_transactions(t.txns, t.alerts, keys)
     out = out_dir or work_dir(spark, "cascade_delete_transactions")
-    txns.write.mode("overwrite").parquet(f"{out}/bank_txns.parquet")
-    alerts.write.mode("overwrite").parquet(f"{out}/fraud_alerts.parquet")
+    txns.write.mode("errorifexists").parquet(f"{out}/bank_txns.parquet")
+    alerts.write.mode("errorifexists").parquet(f"{out}/fraud_alerts.parquet")
     return removed
 
 
@@ -325,7 +326,7 @@ def flag_classifier(spark: SparkSession, root: str, model_dir: str | None = None
     rows = M.training_rows(t.txns, t.accounts).checkpoint(eager=True)
     fitted = M.train_flag_model(t.txns, t.accounts, rows)
     path = _model_path(spark, model_dir)
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     return M.score(fitted, rows, "txn_id")
 
 
@@ -343,7 +344,7 @@ def score_feed_transactions(spark: SparkSession, root: str, model_dir: str | Non
         model_dir = _model_path(spark, None)
         checkpoint_root(spark)
         rows = M.training_rows(t.txns, t.accounts).checkpoint(eager=True)
-        M.train_flag_model(t.txns, t.accounts, rows).write().overwrite().save(model_dir)
+        M.train_flag_model(t.txns, t.accounts, rows).write().save(model_dir)
     fitted = PipelineModel.load(model_dir)
     lines = upkeep.first_per_source(upkeep.loadable_feed(t.feed, t.accounts))
     return M.score(fitted, M.feed_features(lines, t.txns, t.accounts), "src_ref")

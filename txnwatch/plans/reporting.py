@@ -42,7 +42,7 @@ def write_all(spark: SparkSession, results: dict[str, DataFrame], out_dir: str,
     counts = []
     for name, df in results.items():
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, f"{label} string, row_count bigint")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -66,41 +67,63 @@ def read_appended(spark: SparkSession, out_dir: str, schema) -> DataFrame:
 
 
 class EpochTable:
-    """A table kept as one folder per epoch: ``<out_dir>/<name>/epoch=<id>``.
+    """A table kept as one folder per epoch: ``<out_dir>/<name>/epoch=<id>/attempt=<uuid>``.
 
-    Writing an epoch overwrites that folder, so a replayed epoch after a restart
-    replaces its own earlier, possibly partial, output.
+    Every write of an epoch goes to a new attempt folder and nothing is ever removed. A
+    replayed epoch after a restart writes a second attempt with the same content;
+    readers take one complete attempt (one with its ``_SUCCESS`` marker) per epoch and
+    ignore partial ones.
     """
 
     def __init__(self, out_dir: str, name: str):
         self.path = f"{out_dir.rstrip('/')}/{name}"
 
-    def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
+    def write(self, df: DataFrame, epoch: int, partition_by: Sequence[str] = ()) -> None:
+        target = f"{self.path}/epoch={epoch}/attempt={uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+
+    def committed(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
+        """Epoch to the path of its chosen complete attempt."""
+        if not _exists(spark, self.path):
+            return {}
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        chosen: dict[int, str] = {}
+        for epoch_dir in fs.listStatus(root):
+            name = epoch_dir.getPath().getName()
+            if not name.startswith("epoch="):
+                continue
+            epoch = int(name.split("=", 1)[1])
+            if before is not None and epoch >= before:
+                continue
+            complete = sorted(
+                a.getPath().toString()
+                for a in fs.listStatus(epoch_dir.getPath())
+                if a.getPath().getName().startswith("attempt=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+            )
+            if complete:
+                chosen[epoch] = complete[0]
+        return chosen
 
     def read(self, spark: SparkSession, schema, before: int | None = None) -> DataFrame:
-        """All rows with their epoch; only epochs below ``before`` when given."""
+        """All rows of complete epochs with their epoch; only epochs below ``before`` when given."""
         from pyspark.sql import types as T
 
-        full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-        if not _exists(spark, self.path):
-            return spark.createDataFrame([], full)
-        rows = spark.read.schema(full).parquet(self.path)
-        return rows if before is None else rows.where(F.col("epoch") < before)
+        full = T.StructType(
+            list(schema.fields) + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+        )
+        paths = list(self.committed(spark, before).values())
+        if not paths:
+            return spark.createDataFrame([], full).drop("attempt")
+        return spark.read.schema(full).option("basePath", self.path).parquet(*paths).drop("attempt")
 
     def latest_epoch(self, spark: SparkSession, before: int) -> int | None:
-        if not _exists(spark, self.path):
-            return None
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        epochs = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                e = int(name.split("=", 1)[1])
-                if e < before:
-                    epochs.append(e)
+        epochs = self.committed(spark, before)
         return max(epochs) if epochs else None
 
     def latest_per_key(self, spark: SparkSession, schema, keys: Sequence[str]) -> DataFrame:

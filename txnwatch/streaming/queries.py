@@ -317,7 +317,7 @@ def rapid_successive_stream(
         ).where(F.col("mins_since_last") <= max_minutes)
         updates.write(hits, epoch)
         news = merged.where(F.col("is_new") == 1).select(*SEEN_SCHEMA.fieldNames())
-        news.repartition("week").write.mode("overwrite").partitionBy("week").parquet(f"{seen.path}/epoch={epoch}")
+        seen.write(news.repartition("week"), epoch, partition_by=("week",))
         fresh.unpersist()
 
     return start(rows, out_dir, "append", write)
