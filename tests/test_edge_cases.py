@@ -279,3 +279,21 @@ def test_feed_validation_reasons(spark):
     assert set(ok) == {"I", "K"}
     assert ok["I"].amount == D("12.00") and ok["I"].city == "Pune" and ok["K"].city == "Delhi"
     assert ok["I"].txn_date == dt.datetime(2024, 12, 1, 10, 0, 0)
+
+
+def test_fold_ignores_case_and_marks_but_keeps_spaces(spark):
+    from txnwatch.functions.text import fold
+
+    # Made-up city spellings: precomposed and combining accents, case, sharp s, spaces.
+    pairs = [
+        ("Néjowick", "Néjowick", True),
+        ("NÉJOWICK", "néjowick", True),
+        ("Straße", "STRASSE", True),
+        ("Ñandú", "nandu", True),
+        ("Pune", "Pune ", False),
+        ("New  Town", "New Town", False),
+        ("Delhi", "Pune", False),
+    ]
+    df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a string, b string")
+    got = [r[0] for r in df.select((fold(F.col("a")) == fold(F.col("b"))).alias("eq")).collect()]
+    assert got == [e for _, _, e in pairs]

@@ -11,7 +11,7 @@ from txnwatch.functions.times import whole_second
 from txnwatch.operators.common import distinct_txns
 
 
-def _checks_row(df: DataFrame, table: str) -> DataFrame:
+def _row_checks(df: DataFrame, table: str) -> DataFrame:
     """Not-null and length violations of one table, counted in one scan, as long rows."""
     checks = [("not_null", c, F.count_if(F.col(c).isNull())) for c in S.NOT_NULL[table]]
     checks += [
@@ -46,7 +46,7 @@ def check_integrity(acc: DataFrame, tx: DataFrame, al: DataFrame) -> DataFrame:
     has no parent row.
     """
     tables = {"bank_accounts": acc, "bank_txns": tx, "fraud_alerts": al}
-    parts = [_checks_row(df, name) for name, df in tables.items()]
+    parts = [_row_checks(df, name) for name, df in tables.items()]
     for name, df in tables.items():
         key = S.PRIMARY_KEY[name]
         repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
