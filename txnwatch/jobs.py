@@ -322,8 +322,9 @@ def flag_classifier(spark: SparkSession, root: str, model_dir: str | None = None
 
     t = _t(spark, root)
     checkpoint_root(spark)
-    # Features are read by every training pass and by the scoring pass: build them once.
-    rows = M.training_rows(t.txns, t.accounts).checkpoint(eager=True)
+    # Features are read by every training pass and by the scoring pass: build them once,
+    # spread over all cores so each gradient pass runs in parallel.
+    rows = M.spread(M.training_rows(t.txns, t.accounts)).checkpoint(eager=True)
     fitted = M.train_flag_model(t.txns, t.accounts, rows)
     path = _model_path(spark, model_dir)
     fitted.write().save(path)
@@ -343,7 +344,7 @@ def score_feed_transactions(spark: SparkSession, root: str, model_dir: str | Non
     if model_dir is None:
         model_dir = _model_path(spark, None)
         checkpoint_root(spark)
-        rows = M.training_rows(t.txns, t.accounts).checkpoint(eager=True)
+        rows = M.spread(M.training_rows(t.txns, t.accounts)).checkpoint(eager=True)
         M.train_flag_model(t.txns, t.accounts, rows).write().save(model_dir)
     fitted = PipelineModel.load(model_dir)
     lines = upkeep.first_per_source(upkeep.loadable_feed(t.feed, t.accounts))

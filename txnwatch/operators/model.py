@@ -84,6 +84,16 @@ def training_rows(tx: DataFrame, acc: DataFrame) -> DataFrame:
     )
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Hash-partition rows on txn_id over at least the cluster's default parallelism.
+
+    Small inputs would otherwise sit in the one or two partitions left after adaptive
+    coalescing, and every training pass would run on a single core.
+    """
+    n = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    return rows.repartition(n, "txn_id")
+
+
 def is_held_out(txn_id) -> F.Column:
     """Rows kept out of training to measure quality: txn_id a multiple of 5."""
     return txn_id % 5 == 0
