@@ -15,7 +15,7 @@ BATCH_QUERIES = [
     "kpi_summary", "flagged_by_account_type", "daily_trend", "alerts_by_rule", "recent_alerts",
     "high_frequency_detail", "kpi_by_account_type", "daily_trend_by_account_type", "account_daily_activity",
     "merchant_concentration", "rule_engine_alerts", "daily_rule_hits", "detector_flag_agreement",
-    "alert_rule_confirmation", "account_risk_profile", "check_integrity", "load_audit", "alert_timing_check",
+    "alert_rule_confirmation", "account_risk_profile", "rule_hits_by_branch", "check_integrity", "load_audit", "alert_timing_check",
     "flagged_without_alert", "dedupe_transactions", "conform_txn_feed", "fill_home_city", "repair_txn_cities",
     "approx_kpi_summary", "approx_volume_by_account_type", "approx_daily_trend", "approx_high_frequency_accounts",
 ]

@@ -198,6 +198,12 @@ def account_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     return rules.account_risk_profile(t.txns, t.accounts, t.alerts, rules.rule_engine_alerts(t.txns, t.accounts))
 
 
+def rule_hits_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Detection-rule hits and flagged hits per home branch, calendar month and rule."""
+    t = _t(spark, root)
+    return rules.rule_hits_by_branch(rules.rule_engine_alerts(t.txns, t.accounts), t.txns, t.accounts)
+
+
 # Audits
 
 
