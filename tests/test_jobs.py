@@ -123,3 +123,10 @@ def test_same_input_same_model_scores_and_alerts(spark, root, tables, scratch):
     assert keyset(first, "alert_id", "txn_id", "rule_triggered", "flagged_at") == keyset(
         second, "alert_id", "txn_id", "rule_triggered", "flagged_at"
     )
+
+
+@pytest.mark.parametrize("job", ["fraud_query_report", "dashboard_refresh"])
+def test_report_manifests_count_each_written_result(spark, root, job, scratch):
+    manifest = {r[0]: r[1] for r in getattr(jobs, job)(spark, root, out_dir=f"{scratch}/out").collect()}
+    assert manifest == {name: getattr(jobs, name)(spark, root).count() for name in manifest}
+    assert all(spark.read.parquet(f"{scratch}/out/{name}").count() == n for name, n in manifest.items())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,13 +38,23 @@ def dashboard_datasets(
     }
 
 
-def write_all(spark: SparkSession, results: dict[str, DataFrame], out_dir: str, label: str) -> DataFrame:
-    """Write each result to ``<out_dir>/<name>`` and return (label, row_count) per result."""
-    counts = []
-    for name, df in results.items():
+def write_all(
+    spark: SparkSession, results: dict[str, DataFrame], out_dir: str, label: str, parallel: int = 4
+) -> DataFrame:
+    """Write each result to ``<out_dir>/<name>`` and return (label, row_count) per result.
+
+    The writes are independent Spark jobs; submitting them from a few threads lets the
+    scheduler run them side by side instead of leaving cores idle between small jobs.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         path = f"{out_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(write, results.items()))
     return spark.createDataFrame(counts, f"{label} string, row_count bigint")
 
 
