@@ -31,7 +31,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """All documents without the passages of 35 words or more that occur more than once."""
     cut = remove_repeated_passages(docs)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return cut.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+    return cut.select(*((changed[c] if c in changed else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

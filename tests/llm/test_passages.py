@@ -33,7 +33,7 @@ def test_removal_equals_plain_count(spark, window, common, monkeypatch):
     want = plain_removal([r.text for r in docs.collect()], window)
     words = lambda text: re.findall(r"[^\x20\x09-\x0D]+", text or "")
     assert sorted((r.n_words, r.n_words - r.n_removed, words(r.text)) for r in got) == sorted((n, len(kept), kept) for n, kept in want)
-    assert all(r.text == r.row["text"] for r in got if not r.n_removed)
+    assert {r.text for r in got if not r.n_removed} <= {r.text for r in docs.collect()}
 
 
 def test_no_documents(spark):

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.llm.common import read_table, save, text_slices
+from txnwatch.llm.common import read_table, text_slices
 
 #: Runs under one minimiser from which on its windows travel one by one.
 COMMON = 10_000
@@ -20,11 +20,16 @@ COMMON = 10_000
 COMPARED_BYTES = 8 << 20
 WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 KEY = ["id", "version"]
+#: What travels to a bucket: a string of words, the run it is from and its place there.
+PACKED = {"bucket": pa.int64(), "minimiser": pa.int64(), "piece": pa.int64(), "offset": pa.int32(), "often": pa.bool_(), "words": pa.binary()}
+#: A multiplier and its inverse among 64-bit integers.
+ODD = 0x9E3779B97F4A7C15
+INVERSE = pow(ODD, -1, 1 << 64)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """Integers spread over 64 bits, one to one."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(ODD)
     return x ^ (x >> np.uint64(29))
 
 
@@ -47,8 +52,15 @@ def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
-def _minimiser_runs(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first word, number of words and minimiser of each run of windows that share one.
+def _piece_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the words of each piece, given the hash of each word; equal pieces have equal ones."""
+    powers = [np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(words), p, np.uint64)]) for p in (ODD, INVERSE)]
+    sums = np.r_[np.uint64(0), np.cumsum(words * powers[0][:-1], dtype=np.uint64)]
+    return _mix((sums[ends] - sums[starts]) * powers[1][starts] + (ends - starts).astype(np.uint64))
+
+
+def _minimiser_runs(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """Text number, first word, number of words, minimiser and hash of each run of windows that share one.
 
     The minimiser of a window is the least hash among its shorter runs of words, so equal
     windows have equal minimisers wherever they occur.
@@ -57,7 +69,7 @@ def _minimiser_runs(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarra
     split = [words if len(words) >= window else [] for words in split]
     counts = np.fromiter(map(len, split), np.int64, len(split))
     if not counts.any():
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(split)), np.uint64, counts.sum())
     short = max(1, window // 4)
     least = _sliding_least(_run_hashes(hashes, short), window - short + 1)
@@ -69,15 +81,19 @@ def _minimiser_runs(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarra
     runs = inside[edges[:-1]]
     starts, ends = edges[:-1][runs], edges[1:][runs]
     owner = text[starts]
-    return owner, starts - (np.cumsum(counts) - counts)[owner], ends - starts + window - 1, least[starts]
+    ends += window - 1
+    return owner, starts - (np.cumsum(counts) - counts)[owner], ends - starts, least[starts], _piece_hashes(hashes, starts, ends)
 
 
 def _find_runs(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Place, minimiser and hash of each run of windows of the texts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 2):
-            owner, start, words, least = _minimiser_runs(rows.column(2), window)
+            owner, start, words, least, piece = _minimiser_runs(rows.column(2), window)
             keys = [rows.column(i).take(pa.array(owner)) for i in (0, 1)]
-            yield pa.record_batch([*keys, pa.array(start.astype(np.int32)), pa.array(words.astype(np.int32)), pa.array(least.view(np.int64))], [*KEY, "start", "n", "minimiser"])
+            columns = [start.astype(np.int32), words.astype(np.int32), least.view(np.int64), piece.view(np.int64)]
+            yield pa.record_batch([*keys, *map(pa.array, columns)], [*KEY, "start", "n", "minimiser", "piece"])
 
     return run
 
@@ -86,20 +102,20 @@ def _pack_runs(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     """Each listed run of a text as one string of words; windows of a common minimiser each for itself."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, 2):
-            at, starts, buckets, packed = [], [], [], []
-            for i, (text, runs) in enumerate(zip(rows.column(2).to_pylist(), rows.column(3).to_pylist(), strict=True)):
+        for rows in text_slices(batches, 0):
+            out = []
+            for text, runs in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
                 words = text.encode().split()
                 for r in runs:
-                    alone = r["common"]
-                    for start in range(r["start"], r["start"] + r["n"] - window + 1) if alone else (r["start"],):
-                        piece = b" ".join(words[start : start + (window if alone else r["n"])])
-                        at.append(i)
-                        starts.append(start)
-                        buckets.append(xxhash.xxh64_intdigest(piece) - (1 << 63) if alone else r["minimiser"])
-                        packed.append(piece)
-            keys = [rows.column(i).take(pa.array(at, pa.int64())) for i in (0, 1)]
-            yield pa.record_batch([*keys, pa.array(starts, pa.int32()), pa.array(buckets, pa.int64()), pa.array(packed, pa.binary())], [*KEY, "start", "bucket", "words"])
+                    own, piece = (r["minimiser"], r["piece"]), words[r["start"] : r["start"] + r["n"]]
+                    if r["common"]:
+                        for i in range(r["n"] - window + 1):
+                            alone = b" ".join(piece[i : i + window])
+                            out.append((xxhash.xxh64_intdigest(alone) - (1 << 63), *own, i, r["often"], alone))
+                    else:
+                        out.append((own[0], *own, 0, r["often"], b" ".join(piece)))
+            columns = list(zip(*out, strict=True)) or [[]] * len(PACKED)
+            yield pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, PACKED.values(), strict=True)], list(PACKED))
 
     return run
 
@@ -136,12 +152,13 @@ def _compare(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
     def found(rows: pa.Table) -> pa.RecordBatch:
         at, start, n = repeated_runs(rows.column("words").to_pylist(), rows.column("often").to_numpy(), window)
-        keys = [rows.column(c).combine_chunks().take(pa.array(at)) for c in ("bucket", "piece")]
-        return pa.record_batch([*keys, pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))], ["bucket", "piece", "offset", "n"])
+        minimiser, piece, offset = (rows.column(c).to_numpy()[at] for c in ("minimiser", "piece", "offset"))
+        columns = [minimiser, piece, (offset + start).astype(np.int32), n.astype(np.int32)]
+        return pa.record_batch(list(map(pa.array, columns)), ["minimiser", "piece", "offset", "covers"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for rows in text_slices(batches, 2):
+        for rows in text_slices(batches, 5):
             held.append(rows)
             buckets = rows.column(0).to_numpy()
             last = int(np.searchsorted(buckets, buckets[-1]))
@@ -155,29 +172,31 @@ def _compare(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
-    """``id, version, spans``: what repeated windows cover in each text (``id, version, text``).
+    """``id, version, spans``: what repeated windows cover in each text (``id, version, text, row``).
 
-    A window is ``window`` consecutive words of one text. It is repeated if its word
-    sequence starts at another place too, in the same text or another. Spans are structs of
-    first word ``start`` and number of words ``n``; they may overlap.
+    A window is ``window`` consecutive words of one text, two or more. It is repeated if its
+    word sequence starts at another place too, in the same text or another. Spans are
+    structs of first word ``start`` and number of words ``n``; they may overlap.
 
     Windows in a row that share a minimiser travel as one packed string to its bucket,
     where sorting finds the repeated ones. A minimiser that occurs once in the corpus has no
-    repeated windows, so its string stays where it is. Equal strings are counted before they
-    travel, and windows of a very common minimiser spread by their own hash, so no passage
-    can fill a bucket.
+    repeated windows, so its string stays where it is. Of equal strings, which 128 bits of
+    hashes tell, only one travels, and windows of a very common minimiser spread by their
+    own hash, so no passage can fill a bucket.
+
+    ``row`` is carried along so that a later join of the same ``docs`` on ``id, version``
+    can use the same shuffle.
     """
-    runs = docs.mapInArrow(_find_runs(window), "id bigint, version bigint, start int, n int, minimiser bigint")
+    runs = docs.select(*KEY, "text").mapInArrow(_find_runs(window), "id bigint, version bigint, start int, n int, minimiser bigint, piece bigint")
     shared = runs.groupBy("minimiser").agg(F.count("*").alias("runs")).where("runs > 1")
-    shared = shared.select("minimiser", (F.col("runs") > COMMON).alias("common"))
-    live = runs.join(shared, "minimiser").groupBy(*KEY).agg(F.collect_set(F.struct("start", "n", "minimiser", "common")).alias("runs"))
-    live = save(live)
-    pieces = docs.join(live, KEY).select(*KEY, "text", "runs").mapInArrow(_pack_runs(window), "id bigint, version bigint, start int, bucket bigint, words binary")
-    counted = pieces.groupBy("bucket", "words").agg((F.count("*") > 1).alias("often"))
-    sorted_pieces = counted.select("bucket", F.xxhash64("words").alias("piece"), "words", "often").repartition("bucket").sortWithinPartitions("bucket")
-    repeats = save(sorted_pieces.mapInArrow(_compare(window), "bucket bigint, piece bigint, offset int, n int"))
-    places = pieces.select(*KEY, "start", "bucket", F.xxhash64("words").alias("piece")).join(repeats, ["bucket", "piece"])
-    return places.groupBy(*KEY).agg(F.collect_set(F.struct((F.col("start") + F.col("offset")).alias("start"), "n")).alias("spans"))
+    live = runs.join(shared.select("minimiser", (F.col("runs") > COMMON).alias("common")), "minimiser")
+    first = live.groupBy("minimiser", "piece").agg(F.min(F.struct(*KEY, "start", "n", "common")).alias("at"), (F.count("*") > 1).alias("often"))
+    packed = first.groupBy("at.id", "at.version").agg(F.collect_list(F.struct("minimiser", "piece", "at.start", "at.n", "at.common", "often")).alias("runs"))
+    strings = docs.join(packed, KEY).select("text", "runs", "row").mapInArrow(_pack_runs(window), "bucket bigint, minimiser bigint, piece bigint, offset int, often boolean, words binary")
+    sorted_strings = strings.repartition("bucket").sortWithinPartitions("bucket")
+    repeats = sorted_strings.mapInArrow(_compare(window), "minimiser bigint, piece bigint, offset int, covers int")
+    places = live.select(*KEY, "start", "minimiser", "piece").join(repeats, ["minimiser", "piece"])
+    return places.groupBy(*KEY).agg(F.collect_set(F.struct((F.col("start") + F.col("offset")).alias("start"), F.col("covers").alias("n"))).alias("spans"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,12 +219,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """``row, text, n_words, n_removed`` for each row of ``docs`` (``doc_id, text`` and any others).
 
     ``text`` has lost every word that a repeated window covers, with the white space after
-    it; ``row`` holds the columns the document came with. All occurrences go, the first one
+    it; ``row`` holds the other columns the document came with. All occurrences go, the first one
     too. Repeated rows repeat each other's windows. A null text stays null and has no words;
     a text shorter than a window stays as it is. No documents give no rows.
     """
-    docs = docs.select(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text", F.struct("*").alias("row"))
-    spans = repeated_passages(docs.select(*KEY, "text"), window)
+    others = F.struct(*(F.col(c) for c in docs.columns if c != "text"))
+    docs = docs.select(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text", others.alias("row"))
+    spans = repeated_passages(docs, window)
     row = docs.schema["row"].dataType.simpleString()
     return docs.join(spans, KEY, "left").select("text", "spans", "row").mapInArrow(_cut, f"text string, n_words bigint, n_removed bigint, row {row}")
 
