@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnwatch.llm.common import WORD_PATTERN, read_table
+from txnwatch.llm.common import WORD_PATTERN, read_table, save
 
 LOT_BITS, BIN_BITS = 40, 12
 WEIGHTS = (1, 2, 3)
@@ -42,7 +42,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: float =
     source without words has target zero. No documents give no rows.
 
     The cut-off among a source's lots comes from sums over equal bins of lots, then from the
-    rows of one bin, so that no task ever holds a whole source.
+    rows of one bin, so that no task ever holds a whole source. Cut-offs are saved before
+    documents are joined to them: with their size known, Spark sends them to the documents
+    or splits large sources.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - LOT_BITS)
@@ -67,7 +69,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: float =
     lots = lots.withColumn("reached", F.col("before") + F.sum("size").over(so_far))
     nearer_with = F.col("reached") - F.col("part") <= F.col("part") - F.col("reached") + F.col("size")
     cut = F.coalesce(F.max(F.when(nearer_with, F.col("lot") + 1)), F.min("lot"))
-    cuts = targets.join(lots.groupBy("source").agg(cut.alias("cut")), "source", "left")
+    cuts = save(targets.join(lots.groupBy("source").agg(cut.alias("cut")), "source", "left"))
 
     repeats = F.col("whole") + F.coalesce(F.col("lot") < F.col("cut"), F.lit(False)).cast("bigint")
     return sized.join(cuts, "source").select("row", "size", "source_size", "target", repeats.alias("repeats"))
