@@ -293,7 +293,22 @@ def test_fold_ignores_case_and_marks_but_keeps_spaces(spark):
         ("Pune", "Pune ", False),
         ("New  Town", "New Town", False),
         ("Delhi", "Pune", False),
+        ("Ἀθήνα", "Αθηνα", True),
+        ("が", "か", True),
+        ("क़", "क", True),
     ]
     df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a string, b string")
     got = [r[0] for r in df.select((fold(F.col("a")) == fold(F.col("b"))).alias("eq")).collect()]
     assert got == [e for _, _, e in pairs]
+
+
+def test_running_outliers_are_exact_for_large_equal_payments(spark):
+    rows = [(i, 1, f"2024-01-01 10:{i:02d}:00", "1234567.89") for i in range(40)]
+    rows += [(40, 1, "2024-01-01 11:00:00", "1234567.95"), (41, 2, "2024-01-01 11:00:00", "5.00")]
+    assert ids(detect.running_amount_outliers(txns(spark, rows))) == [40]
+
+
+def test_all_accounts_figures_without_transactions(spark):
+    acc = accounts(spark, [(1, "Savings", "Pune")])
+    out = reports.kpi_by_account_type(txns(spark, [(1, 9, "2024-01-01 10:00:00", "5.00")]), acc, alerts(spark, [])).collect()
+    assert {r.account_type for r in out} == {None, "Savings"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -50,6 +51,9 @@ def test_incremental_load_restarts_without_loss_or_repeats(spark, root, tables,
     straight = IncrementalLoader(spark, root, f"{scratch}/a", batches_per_run=1).run_all()
     interrupted = IncrementalLoader(spark, root, f"{scratch}/b", batches_per_run=1)
     interrupted.write_run(interrupted.next_batches())  # stopped before its commit
+    # What a commit leaves that was stopped while its record was being written.
+    record = Path(scratch) / "b" / "commits" / f"load_run={interrupted.next_batches()[0]}" / "attempt_dir=stopped" / "_temporary"
+    record.mkdir(parents=True)
     resumed = IncrementalLoader(spark, root, f"{scratch}/b", batches_per_run=1).run_all()
     cols = ("src_ref", "batch_id", "account_id", "txn_date", "amount", "city")
     assert keyset(resumed, *cols) == keyset(straight, *cols)

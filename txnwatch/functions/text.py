@@ -2,42 +2,40 @@
 
 ``fold`` maps a string to a key under which two strings are equal exactly when they are
 equal after removing combining marks (canonical decomposition) and case folding. Spaces
-stay significant, trailing ones included. The precomposed-letter table is derived from
-Unicode decompositions at import time, so the work stays in the JVM as ``translate`` and
-``regexp_replace``.
+stay significant, trailing ones included. The letter table is derived from Unicode's
+decompositions and case foldings, so the work stays in the JVM as ``translate``, ``replace``
+and ``regexp_replace``.
 """
 
 from __future__ import annotations
 
+import sys
 import unicodedata
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin, Greek and Cyrillic blocks that hold precomposed letters with marks.
-_BLOCKS = [(0x00C0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x1F00)]
+def _bare(text: str) -> str:
+    """Canonical decomposition without combining marks."""
+    return "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c)[0] != "M")
 
 
-def _strip_table() -> tuple[str, str]:
-    src, dst = [], []
-    for lo, hi in _BLOCKS:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
-            if base != ch and len(base) == 1:
-                src.append(ch)
-                dst.append(base)
-    return "".join(src), "".join(dst)
-
-
-_SRC, _DST = _strip_table()
-
-
-def strip_marks(c: Column) -> Column:
-    """Remove accents: precomposed letters become their base letter, lone marks go."""
-    return F.regexp_replace(F.translate(c, _SRC, _DST), r"\p{M}", "")
+@lru_cache
+def _letters() -> tuple[dict[str, str], dict[str, str]]:
+    """Letters that fold to one other letter, and those that fold to several (as the German sharp s does)."""
+    one, several = {}, {}
+    for letter in map(chr, range(sys.maxunicode + 1)):
+        # Hangul syllables are letters without marks; they stay whole.
+        if letter.isalpha() and not "가" <= letter <= "힣":
+            folded = _bare(_bare(letter).casefold())
+            if folded not in ("", letter):
+                (one if len(folded) == 1 else several)[letter] = folded
+    return one, several
 
 
 def fold(c: Column) -> Column:
     """Comparison key ignoring case and accents, keeping every space."""
-    return F.regexp_replace(F.lower(strip_marks(c)), "ß", "ss")
+    one, several = _letters()
+    single = F.regexp_replace(F.translate(c, "".join(one), "".join(one.values())), r"\p{M}", "")
+    return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), several.items(), single)

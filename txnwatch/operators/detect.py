@@ -200,6 +200,8 @@ def city_mismatch(tx: DataFrame, acc: DataFrame, limit: int | None = 20) -> Data
         .select(
             "txn_id", "account_id", "customer_name", "account_city", "txn_city", "amount", "txn_date", "is_flagged"
         )
+        # Copies meet by txn_id: the join's own partitioning would keep Spark from splitting a hot account.
+        .repartition("txn_id")
         .distinct()
     )
     return top(hits, [F.desc("amount"), F.asc("txn_id")], limit)
@@ -247,7 +249,8 @@ def running_amount_outliers(
     )
     w = Window.partitionBy("account_id", "bucket").orderBy("txn_date", "txn_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    x = F.col("amount").cast("double")
+    # Sums of squares stay exact, so equal payments have no spread however large they are.
+    square = (F.col("amount") * F.col("amount")).cast("decimal(32,4)")
     marked = rows.select(
         "*", (F.lag("txn_id").over(w).eqNullSafe(F.col("txn_id"))).alias("is_copy")
     ).where(~F.col("is_copy"))
@@ -259,10 +262,10 @@ def running_amount_outliers(
         "bucket",
         F.count(F.lit(1)).over(before).alias("n_in"),
         F.sum(F.col("amount")).over(before).alias("s_in"),
-        F.sum(x * x).over(before).alias("q_in"),
+        F.sum(square).over(before).alias("q_in"),
     )
     per_bucket = marked.groupBy("account_id", "bucket").agg(
-        F.count(F.lit(1)).alias("n_b"), F.sum("amount").alias("s_b"), F.sum(x * x).alias("q_b")
+        F.count(F.lit(1)).alias("n_b"), F.sum("amount").alias("s_b"), F.sum(square).alias("q_b")
     )
     wb = Window.partitionBy("account_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
@@ -275,12 +278,17 @@ def running_amount_outliers(
     joined = inner.join(offsets, ["account_id", "bucket"])
     n = F.col("n_in") + F.col("n_off")
     s = F.coalesce(F.col("s_in"), F.lit(0)) + F.coalesce(F.col("s_off"), F.lit(0))
-    q = F.coalesce(F.col("q_in"), F.lit(0.0)) + F.coalesce(F.col("q_off"), F.lit(0.0))
+    q = F.coalesce(F.col("q_in"), F.lit(0)) + F.coalesce(F.col("q_off"), F.lit(0))
     stats = joined.select(
         "txn_id", "account_id", "amount", n.alias("prior_count"), s.alias("prior_sum"), q.alias("prior_sq")
     ).where(F.col("prior_count") >= min_history)
     mean = (F.col("prior_sum") / F.col("prior_count")).cast("double")
-    var = F.greatest(F.col("prior_sq") / F.col("prior_count") - mean * mean, F.lit(0.0))
+    # Squares around the mean in whole cents: no two large numbers are subtracted inexactly.
+    center = F.round(F.col("prior_sum") / F.col("prior_count"), 2).cast("decimal(15,2)")
+    count = F.col("prior_count").cast("decimal(18,0)")
+    around = F.col("prior_sq") - center * (2 * F.col("prior_sum") - count * center)
+    off = ((F.col("prior_sum") - count * center) / count).cast("double")
+    var = F.greatest(around.cast("double") / F.col("prior_count") - off * off, F.lit(0.0))
     judged = stats.select(
         "txn_id",
         "account_id",

@@ -113,24 +113,17 @@ def kpi_summary(tx: DataFrame, acc: DataFrame, al: DataFrame, account_type: str
 def kpi_by_account_type(tx: DataFrame, acc: DataFrame, al: DataFrame) -> DataFrame:
     """The headline figures for all accounts (account_type NULL) and for every stored type."""
     joined = per_account_totals(tx).join(acc.select("account_id", "account_type"), "account_id")
-    rolled = (
-        joined.rollup("account_type")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("total").alias("total"),
-            F.sum("flagged").alias("flagged"),
-            F.grouping_id().alias("gid"),
-        )
-    )
+    sums = lambda *c: [F.sum(x).alias(x) for x in c]
+    grouped = joined.groupBy("account_type").agg(*sums("n", "total", "flagged"))
     alerts = al.agg(F.count(F.lit(1))).scalar()
-    everything = rolled.where(F.col("gid") == 1).select(
+    everything = grouped.agg(*sums("n", "total", "flagged")).select(
         F.lit(None).cast("string").alias("account_type"),
         *_kpi_columns(F.col("n"), F.col("total"), F.col("flagged"), alerts),
     )
     by_type = (
         acc.select("account_type")
         .distinct()
-        .join(rolled.where(F.col("gid") == 0).drop("gid"), "account_type", "left")
+        .join(grouped, "account_type", "left")
         .select("account_type", *_kpi_columns(F.col("n"), F.col("total"), F.col("flagged"), alerts))
     )
     return everything.unionByName(by_type)
@@ -211,34 +204,13 @@ def _alerted(tx: DataFrame, acc: DataFrame, al: DataFrame) -> DataFrame:
     return al.select("alert_id", "txn_id", "rule_triggered").join(d, "txn_id").join(home, "account_id")
 
 
-# Look-back windows tried, newest first, before falling back to the whole table.
-RECENT_WINDOWS_DAYS = (1, 7, 30, 365)
-
-
 def recent_alerts(tx: DataFrame, acc: DataFrame, al: DataFrame, limit: int | None = 10) -> DataFrame:
     """The most recent alerted transactions with a formatted amount and an exact city check.
 
     One row per alert (a transaction with two alerts appears twice), ordered by the
     transaction time. ``city_flag`` compares the two cities exactly; both NULL is the same.
-
-    With a limit, only a trailing slice of transactions is joined: starting a day back
-    from the newest transaction time (the bound reaches the Parquet scan), the slice
-    widens until it yields at least ``limit`` joined rows. Every row outside the slice is
-    older than every row inside it, so the top rows are exact; the whole table is joined
-    only when the slices never fill up.
     """
-    joined = None
-    if limit is not None:
-        newest = tx.agg(F.max("txn_date")).first()[0]
-        if newest is not None:
-            for days in RECENT_WINDOWS_DAYS:
-                bound = F.lit((newest - datetime.timedelta(days=days)).isoformat(sep=" ")).cast("timestamp_ntz")
-                sliced = _alerted(tx.where(F.col("txn_date") >= bound), acc, al)
-                if sliced.limit(limit).count() >= limit:
-                    joined = sliced
-                    break
-    if joined is None:
-        joined = _alerted(tx, acc, al)
+    joined = _alerted(tx, acc, al)
     ranked = top(joined, [F.desc("txn_date"), F.asc("txn_id"), F.asc("alert_id")], limit)
     return ranked.select(
         "txn_id",

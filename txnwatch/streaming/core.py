@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 # How late a row may arrive, relative to the latest event time seen, and still count.
-DEFAULT_LATENESS = "30 days"
+# None sets no limit: every row counts, and the state of seen keys stays on disk.
+DEFAULT_LATENESS: str | None = None
 
 
-def with_event_time(df: DataFrame, ts: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Add ``event_time`` (the NTZ column read as a timestamp) and a watermark on it.
+def with_event_time(df: DataFrame, ts: str, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
+    """Add ``event_time`` (the NTZ column read as a timestamp) and, given a lateness, a watermark on it.
 
     Watermarks need a zoned timestamp; with the session in UTC the instant equals the
-    wall-clock time. State older than the watermark is dropped, which bounds it.
+    wall-clock time. A watermark bounds the state but drops rows that come later than that.
     """
-    return df.withColumn("event_time", F.col(ts).cast("timestamp")).withWatermark("event_time", lateness)
+    timed = df.withColumn("event_time", F.col(ts).cast("timestamp"))
+    return timed if lateness is None else timed.withWatermark("event_time", lateness)
 
 
 def drop_repeats(df: DataFrame, key: str) -> DataFrame:

@@ -29,14 +29,14 @@ from txnwatch.streaming.core import (
 TXN_COLUMNS = [f.name for f in S.TRANSACTIONS.fields]
 
 
-def _distinct_stream(txns: DataFrame, lateness: str) -> DataFrame:
+def _distinct_stream(txns: DataFrame, lateness: str | None) -> DataFrame:
     return drop_repeats(with_event_time(txns, "txn_date", lateness), "txn_id")
 
 
 # Stateless detectors: filter, then drop repeats, then append.
 
 
-def late_night_large_transfers_stream(txns: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS):
+def late_night_large_transfers_stream(txns: DataFrame, out_dir: str, lateness: str | None = DEFAULT_LATENESS):
     """Late-night large transfers, repeats dropped, appended to the file sink."""
     hour = F.hour("txn_date")
     hits = txns.where(
@@ -45,7 +45,7 @@ def late_night_large_transfers_stream(txns: DataFrame, out_dir: str, lateness: s
     return start(_distinct_stream(hits, lateness).select(*TXN_COLUMNS), out_dir, "append")
 
 
-def round_amounts_stream(txns: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS):
+def round_amounts_stream(txns: DataFrame, out_dir: str, lateness: str | None = DEFAULT_LATENESS):
     """Positive multiples of 1,000.00, repeats dropped, appended to the file sink."""
     hits = txns.where((F.col("amount") > 0) & (F.col("amount") % F.lit(Decimal(1000)) == 0))
     return start(_distinct_stream(hits, lateness).select(*TXN_COLUMNS), out_dir, "append")
@@ -66,7 +66,7 @@ CITY_SCHEMA = T.StructType(
 CITY_COLUMNS = CITY_SCHEMA.fieldNames()
 
 
-def city_mismatch_stream(txns: DataFrame, accounts: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS):
+def city_mismatch_stream(txns: DataFrame, accounts: DataFrame, out_dir: str, lateness: str | None = DEFAULT_LATENESS):
     """Stream-static join against the accounts table, folded city comparison, append."""
     home = (
         accounts.select("account_id", "customer_name", F.col("city").alias("account_city"))
@@ -87,7 +87,7 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def daily_trend_stream(txns: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS):
+def daily_trend_stream(txns: DataFrame, out_dir: str, lateness: str | None = DEFAULT_LATENESS):
     """Per calendar day: distinct transactions and flagged ones, counting late rows too."""
     d = _distinct_stream(txns, lateness)
     agg = d.groupBy(F.to_date("txn_date").alias("day")).agg(
@@ -107,7 +107,7 @@ HIGH_FREQ_SCHEMA = T.StructType(
 
 
 def high_frequency_stream(
-    txns: DataFrame, accounts: DataFrame, out_dir: str, threshold: int = 10, lateness: str = DEFAULT_LATENESS
+    txns: DataFrame, accounts: DataFrame, out_dir: str, threshold: int = 10, lateness: str | None = DEFAULT_LATENESS
 ):
     """Account-days of existing accounts as soon as they pass ``threshold`` transactions."""
     t = txns.join(accounts.select("account_id", "customer_name"), "account_id")
@@ -133,7 +133,7 @@ ACTIVITY_SCHEMA = T.StructType(
 )
 
 
-def account_daily_activity_stream(txns: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS):
+def account_daily_activity_stream(txns: DataFrame, out_dir: str, lateness: str | None = DEFAULT_LATENESS):
     """Per account and day: count, flagged count, exact volume, first and last time, kept current."""
     agg = _distinct_stream(txns, lateness).groupBy("account_id", F.to_date("txn_date").alias("txn_day")).agg(
         F.count(F.lit(1)).alias("txn_count"),
@@ -154,7 +154,7 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def txn_totals_stream(txns: DataFrame, accounts: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS):
+def txn_totals_stream(txns: DataFrame, accounts: DataFrame, out_dir: str, lateness: str | None = DEFAULT_LATENESS):
     """Running count, exact amount total and flag sum over transactions of existing accounts."""
     t = txns.join(accounts.select("account_id"), "account_id", "left_semi")
     agg = _distinct_stream(t, lateness).agg(
@@ -196,7 +196,7 @@ VOLUME_SCHEMA = T.StructType(
 
 
 def volume_by_account_type_stream(
-    txns: DataFrame, accounts: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS
+    txns: DataFrame, accounts: DataFrame, out_dir: str, lateness: str | None = DEFAULT_LATENESS
 ):
     """Running per-type count, exact total and flag sum over transactions of existing accounts."""
     t = txns.join(accounts.select("account_id", "account_type"), "account_id")
@@ -337,37 +337,18 @@ MATCH_SCHEMA = T.StructType(
 )
 
 
-def alert_matches(
-    alerts: DataFrame, txns: DataFrame, keep_seconds: int = 30 * 86400, lateness: str = DEFAULT_LATENESS
-) -> DataFrame:
+def alert_matches(alerts: DataFrame, txns: DataFrame) -> DataFrame:
     """A stream of (alert, its transaction) pairs, whichever of the two arrives first.
 
-    A stream-stream inner join on txn_id. Both sides carry watermarks and the join
-    requires the alert time to lie within ``keep_seconds`` of the transaction time, so
-    each side's join state is dropped once the other side can no longer match it.
-    Repeated transaction rows are dropped before the join.
+    A stream-stream inner join on txn_id without a time limit: an alert may come any time
+    after or before its transaction, so both sides stay in the state store. Repeated
+    transaction rows are dropped before the join.
     """
-    t = drop_repeats(with_event_time(txns, "txn_date", lateness), "txn_id").select(
-        "txn_id",
-        "account_id",
-        "amount",
-        "txn_type",
-        epoch_micros(F.col("txn_date")).alias("txn_micros"),
-        "city",
-        F.col("event_time").alias("txn_time"),
-    )
-    a = (
-        alerts.withColumn("alert_time", F.col("flagged_at").cast("timestamp"))
-        .withWatermark("alert_time", lateness)
-        .select(F.col("txn_id").alias("a_txn_id"), "alert_id", "rule_triggered", "alert_time")
-    )
-    window = F.expr(f"INTERVAL {int(keep_seconds)} SECONDS")
-    cond = (
-        (F.col("a_txn_id") == F.col("txn_id"))
-        & (F.col("alert_time") >= F.col("txn_time") - window)
-        & (F.col("alert_time") <= F.col("txn_time") + window)
+    t = drop_repeats(with_event_time(txns, "txn_date", None), "txn_id").select(
+        "txn_id", "account_id", "amount", "txn_type", epoch_micros(F.col("txn_date")).alias("txn_micros"), "city"
     )
-    return a.join(t, cond, "inner").select(*MATCH_SCHEMA.fieldNames())
+    a = alerts.select(F.col("txn_id").alias("a_txn_id"), "alert_id", "rule_triggered")
+    return a.join(t, F.col("a_txn_id") == F.col("txn_id"), "inner").select(*MATCH_SCHEMA.fieldNames())
 
 
 SUMMARY_SCHEMA = T.StructType(
@@ -380,7 +361,7 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def alert_summary_stream(alerts: DataFrame, txns: DataFrame, accounts: DataFrame, out_dir: str, **kw):
+def alert_summary_stream(alerts: DataFrame, txns: DataFrame, accounts: DataFrame, out_dir: str):
     """Running alert summary: each epoch adds its matched alerts to the previous totals."""
     spark = alerts.sparkSession
     table = EpochTable(out_dir, "summary")
@@ -408,7 +389,7 @@ def alert_summary_stream(alerts: DataFrame, txns: DataFrame, accounts: DataFrame
             epoch,
         )
 
-    return start(alert_matches(alerts, txns, **kw), out_dir, "append", write)
+    return start(alert_matches(alerts, txns), out_dir, "append", write)
 
 
 RECENT_SCHEMA = T.StructType(
@@ -427,7 +408,7 @@ RECENT_SCHEMA = T.StructType(
 )
 
 
-def recent_alerts_stream(alerts: DataFrame, txns: DataFrame, accounts: DataFrame, out_dir: str, limit: int = 10, **kw):
+def recent_alerts_stream(alerts: DataFrame, txns: DataFrame, accounts: DataFrame, out_dir: str, limit: int = 10):
     """The ``limit`` most recent alerted transactions, merged epoch by epoch (state: ``limit`` rows)."""
     spark = alerts.sparkSession
     table = EpochTable(out_dir, "top")
@@ -441,14 +422,14 @@ def recent_alerts_stream(alerts: DataFrame, txns: DataFrame, accounts: DataFrame
             cand = cand.unionByName(table.read(spark, RECENT_SCHEMA).where(F.col("epoch") == prev).drop("epoch"))
         table.write(cand.orderBy(*order).limit(limit), epoch)
 
-    return start(alert_matches(alerts, txns, **kw), out_dir, "append", write)
+    return start(alert_matches(alerts, txns), out_dir, "append", write)
 
 
 # Writers of new rows: alerts for flagged transactions, and the typed feed.
 
 
 def alert_derivation_stream(
-    txns: DataFrame, rules: DataFrame, out_dir: str, seed: int = 42, lateness: str = DEFAULT_LATENESS
+    txns: DataFrame, rules: DataFrame, out_dir: str, seed: int = 42, lateness: str | None = DEFAULT_LATENESS
 ):
     """One alert per flagged txn_id, exactly once across repeats, late rows and restarts.
 
