@@ -118,6 +118,14 @@ def test_flag_classifier_quality_and_feed_scores(spark, scratch):
     assert abs(got - want) < 1e-12
 
 
+def test_feed_is_scored_with_the_model_already_trained(spark, root, monkeypatch):
+    from txnwatch.operators import model as M
+
+    jobs.flag_classifier(spark, root)
+    monkeypatch.setattr(M, "train_flag_model", None)
+    assert jobs.score_feed_transactions(spark, root).count() > 0
+
+
 def test_same_input_same_model_scores_and_alerts(spark, root, tables, scratch):
     a = jobs.flag_classifier(spark, root, model_dir=f"{scratch}/m1")
     b = jobs.flag_classifier(spark, root, model_dir=f"{scratch}/m2")

@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import tables_dir
 from txnwatch import jobs
+from txnwatch.operators import detect, model, rules
 
 BATCH_QUERIES = [
     "volume_by_account_type", "high_frequency_accounts", "amount_outliers", "rapid_successive", "city_mismatch",
@@ -61,3 +62,42 @@ def test_scans_read_only_needed_columns(spark, root):
     assert "ReadSchema: struct<txn_id:bigint,account_id:bigint,amount:decimal(15,2),is_flagged:int>" in plan
     plan = plan_of(jobs.late_night_large_transfers(spark, root))
     assert "EqualTo(txn_type,Transfer)" in plan
+
+
+def test_rule_engine_reads_transactions_three_times(spark, root):
+    plan = plan_of(jobs.rule_engine_alerts(spark, root))
+    assert len(re.findall(r"FileScan parquet \[txn_id", plan)) <= 3
+
+
+@pytest.fixture
+def splitting(spark):
+    """Settings under which small tables are joined and split like large ones."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [detect.outlier_rows, lambda t, a: detect.city_mismatch(t, a, limit=None), model.training_rows, rules.rule_engine_alerts],
+    ids=["outliers", "city_mismatch", "classifier_features", "rule_engine"],
+)
+def test_hot_account_is_split_in_joins(spark, splitting, query):
+    # Made-up rows: half of all transactions are on account 0.
+    txns = spark.range(0, 100_000, numPartitions=8).selectExpr(
+        "id AS txn_id", "IF(id % 2 = 0, 0, id % 997) AS account_id", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id * 60) AS txn_date",
+        "CAST(IF(id % 5000 = 0, 1000000, 1 + id % 1013) AS DECIMAL(15,2)) AS amount", "'Transfer' AS txn_type", "'shop' AS merchant", "IF(id % 50 = 0, 'Bern', 'Basel') AS city", "CAST(id % 2 AS INT) AS is_flagged",
+    )
+    accounts = spark.range(997).selectExpr("id AS account_id", "concat('name ', id) AS customer_name", "'Basel' AS city")
+    df = query(txns, accounts)
+    df.collect()
+    assert "skew=true" in plan_of(df)

@@ -318,8 +318,8 @@ def append_transactions(spark: SparkSession, root: str, out_dir: str | None = No
 # Flag classifier
 
 
-def _model_path(spark: SparkSession, model_dir: str | None) -> str:
-    return model_dir or work_dir(spark, "flag_model")
+#: Where this process last saved a flag model, by tables folder.
+_saved_models: dict[str, str] = {}
 
 
 def flag_classifier(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
@@ -332,27 +332,26 @@ def flag_classifier(spark: SparkSession, root: str, model_dir: str | None = None
     # spread over all cores so each gradient pass runs in parallel.
     rows = M.spread(M.training_rows(t.txns, t.accounts)).checkpoint(eager=True)
     fitted = M.train_flag_model(t.txns, t.accounts, rows)
-    path = _model_path(spark, model_dir)
+    path = model_dir or work_dir(spark, "flag_model")
     fitted.write().save(path)
+    _saved_models[root] = path
     return M.score(fitted, rows, "txn_id")
 
 
 def score_feed_transactions(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Score the feed lines a load would take (first valid line per src_ref) with the saved model.
 
-    Without ``model_dir`` the model is trained first, exactly as ``flag_classifier`` does.
+    Without ``model_dir`` this is the model that ``flag_classifier`` last saved for the same
+    folder in this process; it is trained first only if there is none.
     """
     from pyspark.ml import PipelineModel
 
     from txnwatch.operators import model as M
 
     t = _t(spark, root)
-    if model_dir is None:
-        model_dir = _model_path(spark, None)
-        checkpoint_root(spark)
-        rows = M.spread(M.training_rows(t.txns, t.accounts)).checkpoint(eager=True)
-        M.train_flag_model(t.txns, t.accounts, rows).write().save(model_dir)
-    fitted = PipelineModel.load(model_dir)
+    if model_dir is None and root not in _saved_models:
+        flag_classifier(spark, root)
+    fitted = PipelineModel.load(model_dir or _saved_models[root])
     lines = upkeep.first_per_source(upkeep.loadable_feed(t.feed, t.accounts))
     return M.score(fitted, M.feed_features(lines, t.txns, t.accounts), "src_ref")
 

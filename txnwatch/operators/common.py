@@ -44,5 +44,15 @@ def top(df: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
     return df.orderBy(*order).limit(limit)
 
 
+def splittable(accounts: DataFrame, *columns: str) -> DataFrame:
+    """Account-sized rows for a join on account_id in which Spark can split a hot account.
+
+    Spark splits a join only if both sides come straight from a shuffle. Results of
+    aggregates or joins on account_id don't, so they are first dealt by ``columns`` too.
+    These must be the same on every run: no floating-point sums.
+    """
+    return accounts.repartition("account_id", *columns)
+
+
 def account_names(acc: DataFrame) -> DataFrame:
     return acc.select("account_id", "customer_name")

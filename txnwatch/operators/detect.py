@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.money import mean_money
 from txnwatch.functions.text import fold
 from txnwatch.functions.times import epoch_micros
-from txnwatch.operators.common import account_names, distinct_txns, top
+from txnwatch.operators.common import account_names, distinct_txns, splittable, top
 
 TXN_COLUMNS = ["txn_id", "account_id", "txn_date", "amount", "txn_type", "merchant", "city", "is_flagged"]
 
@@ -54,19 +54,15 @@ def high_frequency_detail(
     return top(out, [F.desc("txns_that_day"), F.asc("account_id"), F.asc("txn_day")], limit)
 
 
-def outlier_rows(tx: DataFrame, acc: DataFrame, k: float = 3) -> DataFrame:
-    """Every transaction above its account's mean plus ``k`` population standard deviations.
+def account_bounds(tx: DataFrame, k: float = 3) -> DataFrame:
+    """``account_id, account_avg, bound``: the mean amount (exact, rounded to cents) and the outlier bound.
 
-    The statistics cover the account's whole history, the candidate included, over
-    distinct transactions. A population z-score cannot exceed ``sqrt(n - 1)``, so
-    accounts with ``n <= k*k + 1`` transactions cannot match and are dropped, which also
-    keeps boundary cases exact. The account-sized statistics are joined to the raw rows
-    (AQE broadcasts them when small, else skew-splits the join), and only the matches,
-    a small share, are deduplicated. Columns: the transaction's txn_id, account_id,
-    txn_date, amount and is_flagged, the account's customer_name, ``account_avg`` (exact,
-    rounded to cents) and ``bound``.
+    The bound is the mean plus ``k`` population standard deviations over the account's
+    distinct transactions. A population z-score cannot exceed ``sqrt(n - 1)``, so accounts
+    with ``n <= k*k + 1`` transactions cannot have outliers and get no row, which also
+    keeps boundary cases exact.
     """
-    stats = (
+    return (
         distinct_txns(tx, "txn_id", "account_id", "amount")
         .groupBy("account_id")
         .agg(
@@ -75,17 +71,25 @@ def outlier_rows(tx: DataFrame, acc: DataFrame, k: float = 3) -> DataFrame:
             F.stddev_pop(F.col("amount").cast("double")).alias("sd"),
         )
         .where(F.col("n") > F.lit(k * k + 1))
-        .join(account_names(acc), "account_id")
         .select(
             "account_id",
-            "customer_name",
             mean_money(F.col("total"), F.col("n")).alias("account_avg"),
             ((F.col("total") / F.col("n")).cast("double") + F.lit(float(k)) * F.col("sd")).alias("bound"),
         )
     )
+
+
+def outlier_rows(tx: DataFrame, acc: DataFrame, k: float = 3) -> DataFrame:
+    """Every transaction above its account's mean plus ``k`` population standard deviations.
+
+    The account-sized statistics are joined to the raw rows, and only the matches, a small
+    share, are deduplicated. Columns: the transaction's txn_id, account_id, txn_date, amount
+    and is_flagged, the account's customer_name, and the columns of ``account_bounds``.
+    """
+    stats = splittable(account_bounds(tx, k).join(account_names(acc), "account_id"), "customer_name")
     rows = tx.select("txn_id", "account_id", "txn_date", "amount", "is_flagged")
     hits = rows.join(stats, "account_id").where(F.col("amount").cast("double") > F.col("bound"))
-    return hits.distinct()
+    return hits.repartition("txn_id").distinct()
 
 
 def amount_outliers(tx: DataFrame, acc: DataFrame, k: float = 3, limit: int | None = 20) -> DataFrame:
@@ -178,6 +182,14 @@ def rapid_successive(
     return top(out, [F.asc("mins_since_last"), F.asc("txn_id")], limit)
 
 
+def away_from_home(city: Column) -> Column:
+    """Whether ``city`` differs from the row's ``account_city``, whose folded form is ``home_key``.
+
+    Most transactions carry the home city verbatim; only differing strings are folded.
+    """
+    return (city != F.col("account_city")) & (fold(city) != F.col("home_key"))
+
+
 def city_mismatch(tx: DataFrame, acc: DataFrame, limit: int | None = 20) -> DataFrame:
     """Transactions whose city differs from the account's home city.
 
@@ -192,11 +204,9 @@ def city_mismatch(tx: DataFrame, acc: DataFrame, limit: int | None = 20) -> Data
         tx.select("txn_id", "account_id", F.col("city").alias("txn_city"), "amount", "txn_date", "is_flagged")
         .where(F.col("txn_city").isNotNull())
     )
-    # Most transactions carry the home city verbatim; only differing strings are folded.
-    differs = (F.col("txn_city") != F.col("account_city")) & (fold(F.col("txn_city")) != F.col("home_key"))
     hits = (
         t.join(home, "account_id")
-        .where(differs)
+        .where(away_from_home(F.col("txn_city")))
         .select(
             "txn_id", "account_id", "customer_name", "account_city", "txn_city", "amount", "txn_date", "is_flagged"
         )
@@ -207,25 +217,34 @@ def city_mismatch(tx: DataFrame, acc: DataFrame, limit: int | None = 20) -> Data
     return top(hits, [F.desc("amount"), F.asc("txn_id")], limit)
 
 
-def late_night_large_transfers(
-    tx: DataFrame, min_amount: float | Decimal = Decimal("100000.00"), start_hour: int = 0, end_hour: int = 4
-) -> DataFrame:
-    """Transfers (type exactly 'Transfer') of at least ``min_amount`` in ``[start_hour, end_hour)``."""
+def is_late_night_large_transfer(
+    min_amount: float | Decimal = Decimal("100000.00"), start_hour: int = 0, end_hour: int = 4
+) -> Column:
+    """Whether a row is a transfer of at least ``min_amount`` in ``[start_hour, end_hour)``."""
     hour = F.hour("txn_date")
-    hits = tx.select(*TXN_COLUMNS).where(
+    return (
         (F.col("txn_type") == "Transfer")
         & (F.col("amount") >= F.lit(Decimal(str(min_amount))))
         & (hour >= start_hour)
         & (hour < end_hour)
     )
-    return hits.distinct()
+
+
+def late_night_large_transfers(
+    tx: DataFrame, min_amount: float | Decimal = Decimal("100000.00"), start_hour: int = 0, end_hour: int = 4
+) -> DataFrame:
+    """Transfers (type exactly 'Transfer') of at least ``min_amount`` in ``[start_hour, end_hour)``."""
+    return tx.select(*TXN_COLUMNS).where(is_late_night_large_transfer(min_amount, start_hour, end_hour)).distinct()
+
+
+def is_round_amount(unit: int | Decimal = 1000) -> Column:
+    """Whether a row's amount is a positive exact multiple of ``unit``."""
+    return (F.col("amount") > 0) & (F.col("amount") % F.lit(Decimal(str(unit))) == 0)
 
 
 def round_amounts(tx: DataFrame, unit: int | Decimal = 1000) -> DataFrame:
     """Transactions whose amount is a positive exact multiple of ``unit`` (decimal arithmetic)."""
-    u = F.lit(Decimal(str(unit)))
-    hits = tx.select(*TXN_COLUMNS).where((F.col("amount") > 0) & (F.col("amount") % u == 0))
-    return hits.distinct()
+    return tx.select(*TXN_COLUMNS).where(is_round_amount(unit)).distinct()
 
 
 def running_amount_outliers(

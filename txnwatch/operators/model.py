@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.text import fold
-from txnwatch.operators.common import distinct_txns
+from txnwatch.operators.common import distinct_txns, splittable
 
 # Transaction types as normalised for features (trimmed, lower case).
 KNOWN_TYPES = ["atm", "deposit", "online payment", "pos purchase", "transfer", "withdrawal"]
@@ -53,7 +53,7 @@ def account_profile(tx: DataFrame, acc: DataFrame) -> DataFrame:
 
 def with_features(rows: DataFrame, profile: DataFrame) -> DataFrame:
     """Add the feature columns to transaction-shaped rows of existing accounts."""
-    j = rows.join(profile, "account_id")
+    j = rows.join(splittable(profile, "home_key"), "account_id")
     amount = F.col("amount").cast("double")
     ttype = F.lower(F.trim(F.col("txn_type")))
     hour = F.hour("txn_date").cast("double")
@@ -85,12 +85,13 @@ def training_rows(tx: DataFrame, acc: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Hash-partition rows on txn_id over at least the cluster's default parallelism.
+    """Hash-partition rows on txn_id over the session's shuffle partitions, one per core at least.
 
     Small inputs would otherwise sit in the one or two partitions left after adaptive
     coalescing, and every training pass would run on a single core.
     """
-    n = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    spark = rows.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(n, "txn_id")
 
 

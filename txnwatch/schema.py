@@ -120,6 +120,3 @@ ROUND_AMOUNT = "Round Amount Suspicious"
 
 # The five rules that have detection logic; the other two labels are carried as data only.
 DETECTION_RULES = [HIGH_VALUE, RAPID, OUT_OF_STATE, LATE_NIGHT, ROUND_AMOUNT]
-
-ACCOUNT_TYPES = ["Savings", "Checking", "Money Market", "Current", "Fixed Deposit"]
-TXN_TYPES = ["Withdrawal", "Deposit", "Transfer", "POS Purchase", "Online Payment", "ATM"]
