@@ -96,17 +96,27 @@ class TokenAutomaton:
         """The labels of the only path that spells the word.
 
         Each start of the word has one path too, so one state for each position is enough.
+        States are worked out from the end of the word, only where a token may begin.
         """
         data = word.encode()
         n, ids = len(data), self.ids
         if data in ids:
             return ids[data].to_bytes(4, "little")
-        state, came_from = [-1] * (n + 1), [0] * (n + 1)
-        for end in range(1, n + 1):
-            for start in range(max(0, end - self.longest), end):
+        state, came_from = [-1] * (n + 1), [max(0, end - self.longest) for end in range(n + 1)]
+        open_ends = [n]
+        while open_ends:
+            end = open_ends[-1]
+            for start in range(came_from[end], end):
                 token = ids.get(data[start:end])
-                if token is not None and (not start or self._has_arc(state[start], token)):
+                if token is None:
+                    continue
+                if start and state[start] < 0:
+                    came_from[end] = start
+                    open_ends.append(start)
+                    break
+                if not start or self._has_arc(state[start], token):
                     state[end], came_from[end] = token, start
+                    open_ends.pop()
                     break
         path = []
         while n:
