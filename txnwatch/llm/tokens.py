@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,7 +19,7 @@ from txnwatch.llm.common import read_table, text_slices
 
 #: The split of texts into words that byte-level BPE vocabularies are made for.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
 CACHED_ARCS = 1 << 20
 
 
@@ -84,12 +86,10 @@ class TokenAutomaton:
                 b = self.left[b]
         return False
 
-    def _has_arc(self, a: int, b: int) -> bool:
-        arc = self.arcs.get(a << 32 | b)
-        if arc is None:
-            if len(self.arcs) >= CACHED_ARCS:
-                self.arcs.clear()
-            arc = self.arcs[a << 32 | b] = self._may_follow(a, b)
+    def _work_out_arc(self, a: int, b: int) -> bool:
+        if len(self.arcs) >= CACHED_ARCS:
+            self.arcs.clear()
+        arc = self.arcs[a << 32 | b] = self._may_follow(a, b)
         return arc
 
     def _encode_word(self, word: str) -> bytes:
@@ -99,10 +99,11 @@ class TokenAutomaton:
         States are worked out from the end of the word, only where a token may begin.
         """
         data = word.encode()
-        n, ids = len(data), self.ids
+        n, ids, arcs = len(data), self.ids, self.arcs
         if data in ids:
             return ids[data].to_bytes(4, "little")
-        state, came_from = [-1] * (n + 1), [max(0, end - self.longest) for end in range(n + 1)]
+        state, came_from = [-1] * (n + 1), [0] * min(n + 1, self.longest)
+        came_from.extend(range(n + 1 - len(came_from)))
         open_ends = [n]
         while open_ends:
             end = open_ends[-1]
@@ -110,35 +111,42 @@ class TokenAutomaton:
                 token = ids.get(data[start:end])
                 if token is None:
                     continue
-                if start and state[start] < 0:
-                    came_from[end] = start
-                    open_ends.append(start)
-                    break
-                if not start or self._has_arc(state[start], token):
-                    state[end], came_from[end] = token, start
-                    open_ends.pop()
-                    break
-        path = []
+                if start:
+                    before = state[start]
+                    if before < 0:
+                        came_from[end] = start
+                        open_ends.append(start)
+                        break
+                    arc = arcs.get(before << 32 | token)
+                    if not (self._work_out_arc(before, token) if arc is None else arc):
+                        continue
+                state[end], came_from[end] = token, start
+                open_ends.pop()
+                break
+        path = array("I")
         while n:
             path.append(state[n])
             n = came_from[n]
-        return np.array(path[::-1], "<u4").tobytes()
+        path.reverse()
+        if sys.byteorder == "big":
+            path.byteswap()
+        return path.tobytes()
 
     def encode(self, text: str) -> bytes:
         """The token ids of a text as little-endian unsigned 32-bit integers."""
-        out = []
+        out, known = [], self.words
         for part in self.split_special.split(text) if self.split_special else [text]:
             if part in self.special:
                 out.append(self.special[part].to_bytes(4, "little"))
                 continue
             for word in WORDS.findall(part):
-                ids = self.words.get(word)
+                ids = known.get(word)
                 if ids is None:
-                    if len(self.words) >= CACHED_WORDS:
-                        self.words.clear()
+                    if len(known) >= CACHED_WORDS:
+                        known.clear()
                     ids = self._encode_word(word)
                     if len(word) < 64:
-                        self.words[word] = ids
+                        known[word] = ids
                 out.append(ids)
         return b"".join(out)
 
