@@ -62,7 +62,7 @@ def test_incremental_load_restarts_without_loss_or_repeats(spark, root, tables,
     top = tables.txns.agg(F.max("txn_id")).first()[0]
     assert resumed.agg(F.min("txn_id")).first()[0] > top
     again = IncrementalLoader(spark, root, f"{scratch}/b", batches_per_run=1)
-    assert again.run_once() is False
+    assert again.pending_batches() == []
 
 
 def test_cascade_laws(spark, root, tables, scratch):

@@ -13,7 +13,7 @@ def distinct_txns(tx: DataFrame, *columns: str) -> DataFrame:
 
     Rows with the same txn_id are exact copies, so any copy may stand for the
     transaction. Spark places the shuffle only where the input is not already
-    partitioned suitably, so a deduplicated, txn_id-partitioned snapshot costs nothing
+    partitioned suitably, so a deduplicated, txn_id-partitioned table costs nothing
     here. Fixed-width projections dedupe on txn_id (a hash aggregate whose txn_id
     partitioning later joins on txn_id reuse); projections with text columns use a
     distinct over all projected columns, which also stays a hash aggregate. Both
@@ -29,11 +29,6 @@ def distinct_txns(tx: DataFrame, *columns: str) -> DataFrame:
     return projected.dropDuplicates(["txn_id"])
 
 
-def txn_partitioned_distinct(tx: DataFrame) -> DataFrame:
-    """All columns, one row per txn_id, hash-partitioned on txn_id (for snapshots)."""
-    return tx.repartition("txn_id").distinct()
-
-
 def top(df: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
     """The first ``limit`` rows in ``order`` (a per-partition top-k then a merge).
 

@@ -8,12 +8,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.operators import detect, reports
-from txnwatch.plans.snapshot import Snapshot, take_snapshot
 from txnwatch.session import work_dir
+from txnwatch.sources import BankTables
 
 REPORT_DATE = "2024-12-30"
 
-FRAUD_QUERIES: dict[str, Callable[[Snapshot], DataFrame]] = {
+FRAUD_QUERIES: dict[str, Callable[[BankTables], DataFrame]] = {
     "volume_by_account_type": lambda s: reports.volume_by_account_type(s.txns, s.accounts),
     "high_frequency_accounts": lambda s: detect.high_frequency_accounts(s.txns, s.accounts),
     "amount_outliers": lambda s: detect.amount_outliers(s.txns, s.accounts),
@@ -24,7 +24,7 @@ FRAUD_QUERIES: dict[str, Callable[[Snapshot], DataFrame]] = {
 
 
 def dashboard_datasets(
-    s: Snapshot, account_type: str | None = None, as_of: str | None = REPORT_DATE
+    s: BankTables, account_type: str | None = None, as_of: str | None = REPORT_DATE
 ) -> dict[str, DataFrame]:
     """The seven dashboard datasets; the type filter reaches only the KPIs and the trend."""
     return {
@@ -59,8 +59,12 @@ def write_all(
 
 
 def fraud_query_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Run the six fraud queries over one snapshot, write each, and return their row counts."""
-    s = take_snapshot(spark, root)
+    """Run the six fraud queries over one version of the tables, write each, and return their row counts.
+
+    The list of files is fixed when the tables are loaded, so files that arrive meanwhile
+    reach no query, and each query reads only the columns it needs.
+    """
+    s = BankTables.load(spark, root)
     out = out_dir or work_dir(spark, "fraud_query_report")
     return write_all(spark, {name: q(s) for name, q in FRAUD_QUERIES.items()}, out, "report")
 
@@ -73,6 +77,6 @@ def dashboard_refresh(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the seven dashboard datasets for one filter choice and write them."""
-    s = take_snapshot(spark, root)
+    s = BankTables.load(spark, root)
     out = out_dir or work_dir(spark, "dashboard_refresh")
     return write_all(spark, dashboard_datasets(s, account_type, as_of), out, "dataset")
