@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -428,26 +428,32 @@ def recent_alerts_stream(alerts: DataFrame, txns: DataFrame, accounts: DataFrame
 # Writers of new rows: alerts for flagged transactions, and the typed feed.
 
 
-def alert_derivation_stream(
-    txns: DataFrame, rules: DataFrame, out_dir: str, seed: int = 42, lateness: str | None = DEFAULT_LATENESS
-):
+def _last_alert_id(table: EpochTable, spark: SparkSession, epoch: int) -> int:
+    """The largest alert id before ``epoch``. Ids grow by epoch, so only the newest one with alerts is read."""
+    committed = table.committed(spark, before=epoch)
+    for earlier in sorted(committed, reverse=True):
+        top = spark.read.schema(S.ALERTS).parquet(committed[earlier]).agg(F.max("alert_id")).first()[0]
+        if top is not None:
+            return top
+    return 0
+
+
+def alert_derivation_stream(txns: DataFrame, rules: DataFrame, out_dir: str, seed: int = 42):
     """One alert per flagged txn_id, exactly once across repeats, late rows and restarts.
 
-    Repeats are dropped in the stream and, per epoch, against the alerts already
-    written by earlier epochs. Alert ids continue after the largest id written so far.
+    The stream's state holds the flagged txn_ids seen so far, so written alerts aren't read
+    again. Alert ids continue after the largest id written so far.
     """
     spark = txns.sparkSession
     table = EpochTable(out_dir, "alerts")
-    flagged = _distinct_stream(txns.where(F.col("is_flagged") == 1), lateness).select("txn_id", "txn_date")
+    flagged = txns.where(F.col("is_flagged") == 1).select("txn_id", "txn_date").dropDuplicates(["txn_id"])
     ranked_rules = rules.select(
         (F.row_number().over(Window.orderBy("rule_no")) - 1).alias("_pick"), F.col("rule_name").alias("rule_triggered")
     )
 
     def write(batch: DataFrame, epoch: int) -> None:
-        done = table.read(spark, S.ALERTS, before=epoch)
-        fresh = batch.dropDuplicates(["txn_id"]).join(done.select("txn_id"), "txn_id", "left_anti")
         n_rules = rules.count()
-        picked = fresh.withColumn("_pick", seeded_choice(seed, n_rules, F.col("txn_id"), salt="rule")).join(
+        picked = batch.withColumn("_pick", seeded_choice(seed, n_rules, F.col("txn_id"), salt="rule")).join(
             F.broadcast(ranked_rules), "_pick"
         )
         delay = seeded_choice(seed, 300, F.col("txn_id"), salt="delay") + 1
@@ -456,7 +462,7 @@ def alert_derivation_stream(
             "rule_triggered",
             F.timestamp_add("SECOND", delay, whole_second(F.col("txn_date"))).alias("flagged_at"),
         )
-        start_id = done.agg(F.coalesce(F.max("alert_id"), F.lit(0)) + 1).scalar()
+        start_id = F.lit(_last_alert_id(table, spark, epoch) + 1)
         ided = upkeep.assign_ids(timed, ["txn_id"], start_id, "alert_id")
         table.write(ided.select("alert_id", "txn_id", "rule_triggered", "flagged_at"), epoch)
 
