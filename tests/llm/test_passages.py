@@ -36,5 +36,13 @@ def test_removal_equals_plain_count(spark, window, common, monkeypatch):
     assert {r.text for r in got if not r.n_removed} <= {r.text for r in docs.collect()}
 
 
+def test_short_phrases_repeated_in_one_document(spark):
+    # Made-up texts: each repeats a word or phrase of its own, so no other text shares its windows.
+    texts = ["one " * 40, "many " * 400, "start here " + "a b c " * 30 + "the end", "w " * 35, " ".join(f"p{i % 28}" for i in range(70)), " ".join(f"q{i}" for i in range(70))]
+    got = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.row.doc_id: (r.n_words, (r.text or "").split()) for r in got} == dict(enumerate(plain_removal(texts, 35)))
+    assert {r.row.doc_id: r.n_removed for r in got} == {0: 40, 1: 400, 2: 90, 3: 0, 4: 70, 5: 0}
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(odd_documents(spark).limit(0)).count() == 0

@@ -59,8 +59,16 @@ def _piece_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return _mix((sums[ends] - sums[starts]) * powers[1][starts] + (ends - starts).astype(np.uint64))
 
 
+def _places(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """How often each sought hash stands between its start and end."""
+    n = ends - starts
+    first = np.cumsum(n) - n
+    at = np.arange(n.sum()) + np.repeat(starts - first, n)
+    return np.add.reduceat(hashes[at] == np.repeat(sought, n), first, dtype=np.int64) if len(n) else n
+
+
 def _minimiser_runs(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
-    """Text number, first word, number of words, minimiser and hash of each run of windows that share one.
+    """Text number, first word, number of words, minimiser, its places and hash of each run of windows that share one.
 
     The minimiser of a window is the least hash among its shorter runs of words, so equal
     windows have equal minimisers wherever they occur.
@@ -69,10 +77,11 @@ def _minimiser_runs(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     split = [words if len(words) >= window else [] for words in split]
     counts = np.fromiter(map(len, split), np.int64, len(split))
     if not counts.any():
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(split)), np.uint64, counts.sum())
     short = max(1, window // 4)
-    least = _sliding_least(_run_hashes(hashes, short), window - short + 1)
+    short_runs = _run_hashes(hashes, short)
+    least = _sliding_least(short_runs, window - short + 1)
     text = np.repeat(np.arange(len(counts)), counts)
     inside = text[: len(least)] == text[window - 1 :]
     new = np.r_[True, (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])]
@@ -82,18 +91,19 @@ def _minimiser_runs(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     starts, ends = edges[:-1][runs], edges[1:][runs]
     owner = text[starts]
     ends += window - 1
-    return owner, starts - (np.cumsum(counts) - counts)[owner], ends - starts, least[starts], _piece_hashes(hashes, starts, ends)
+    places = _places(short_runs, starts, ends - short + 1, least[starts])
+    return owner, starts - (np.cumsum(counts) - counts)[owner], ends - starts, least[starts], places, _piece_hashes(hashes, starts, ends)
 
 
 def _find_runs(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Place, minimiser and hash of each run of windows of the texts."""
+    """Place, minimiser, its places and hash of each run of windows of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 2):
-            owner, start, words, least, piece = _minimiser_runs(rows.column(2), window)
+            owner, start, words, least, places, piece = _minimiser_runs(rows.column(2), window)
             keys = [rows.column(i).take(pa.array(owner)) for i in (0, 1)]
-            columns = [start.astype(np.int32), words.astype(np.int32), least.view(np.int64), piece.view(np.int64)]
-            yield pa.record_batch([*keys, *map(pa.array, columns)], [*KEY, "start", "n", "minimiser", "piece"])
+            columns = [start.astype(np.int32), words.astype(np.int32), least.view(np.int64), places.astype(np.int32), piece.view(np.int64)]
+            yield pa.record_batch([*keys, *map(pa.array, columns)], [*KEY, "start", "n", "minimiser", "places", "piece"])
 
     return run
 
@@ -179,17 +189,18 @@ def repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     structs of first word ``start`` and number of words ``n``; they may overlap.
 
     Windows in a row that share a minimiser travel as one packed string to its bucket,
-    where sorting finds the repeated ones. A minimiser that occurs once in the corpus has no
-    repeated windows, so its string stays where it is. Of equal strings, which 128 bits of
+    where sorting finds the repeated ones. A minimiser that stands at one place in the corpus has
+    no repeated windows, so its string stays where it is; one that stands at two places of a
+    single string, as where a text repeats a word, may have some. Of equal strings, which 128 bits of
     hashes tell, only one travels, and windows of a very common minimiser spread by their
     own hash, so no passage can fill a bucket.
 
     ``row`` is carried along so that a later join of the same ``docs`` on ``id, version``
     can use the same shuffle.
     """
-    runs = docs.select(*KEY, "text").mapInArrow(_find_runs(window), "id bigint, version bigint, start int, n int, minimiser bigint, piece bigint")
-    shared = runs.groupBy("minimiser").agg(F.count("*").alias("runs")).where("runs > 1")
-    live = runs.join(shared.select("minimiser", (F.col("runs") > COMMON).alias("common")), "minimiser")
+    runs = docs.select(*KEY, "text").mapInArrow(_find_runs(window), "id bigint, version bigint, start int, n int, minimiser bigint, places int, piece bigint")
+    shared = runs.groupBy("minimiser").agg(F.count("*").alias("runs"), F.sum("places").alias("places")).where("places > 1")
+    live = runs.drop("places").join(shared.select("minimiser", (F.col("runs") > COMMON).alias("common")), "minimiser")
     first = live.groupBy("minimiser", "piece").agg(F.min(F.struct(*KEY, "start", "n", "common")).alias("at"), (F.count("*") > 1).alias("often"))
     packed = first.groupBy("at.id", "at.version").agg(F.collect_list(F.struct("minimiser", "piece", "at.start", "at.n", "at.common", "often")).alias("runs"))
     strings = docs.join(packed, KEY).select("text", "runs", "row").mapInArrow(_pack_runs(window), "bucket bigint, minimiser bigint, piece bigint, offset int, often boolean, words binary")
