@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import odd_documents
@@ -44,5 +45,26 @@ def test_short_phrases_repeated_in_one_document(spark):
     assert {r.row.doc_id: r.n_removed for r in got} == {0: 40, 1: 400, 2: 90, 3: 0, 4: 70, 5: 0}
 
 
+def test_equal_windows_of_a_common_minimiser_are_never_held_together():
+    # Made-up hashes: 50,000 copies of one window over many batches, one window alone before and after.
+    n, size = 50_000, 1_000
+    hashes = [1, *[2] * n, 3]
+    columns = {"bucket": hashes, "check": [7] * len(hashes), "minimiser": hashes, "piece": range(len(hashes)), "offset": [4] * len(hashes), "often": [False] * len(hashes), "words": [None] * len(hashes)}
+    rows = pa.record_batch([pa.array(columns[c], kind) for c, kind in passages.PACKED.items()], list(passages.PACKED))
+    found = list(passages._compare(35)(rows.slice(i, size) for i in range(0, len(hashes), size)))
+    assert max(map(len, found)) <= size
+    assert [p for batch in found for p in batch.column("piece").to_pylist()] == list(range(1, n + 1))
+    assert {c for batch in found for c in batch.column("covers").to_pylist()} == {35}
+
+
+def test_copies_of_a_window_meet_others_once_for_each_slice():
+    # Made-up text of one repeated word, in 50 documents.
+    runs = [{"minimiser": 1, "piece": i, "start": 0, "n": 60 + i, "common": True, "often": False} for i in range(50)]
+    texts = pa.record_batch([pa.array(["la " * 110] * 50), pa.array([[r] for r in runs])], ["text", "runs"])
+    rows = pa.Table.from_batches(passages._pack_runs(35)([texts])).to_pylist()
+    assert len(rows) == sum(r["n"] - 34 for r in runs) == len({(r["bucket"], r["check"]) for r in rows})
+    assert all(r["often"] for r in rows)
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(odd_documents(spark).limit(0)).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -14,14 +15,18 @@ from pyspark.sql import functions as F
 
 from txnwatch.llm.common import read_table, text_slices
 
-#: Runs under one minimiser from which on its windows travel one by one.
+#: Runs under one minimiser, or windows' worth of words in them, from which on its windows travel one by one, as hashes.
 COMMON = 10_000
 #: Packed words that a bucket task compares at once, whole minimisers only.
 COMPARED_BYTES = 8 << 20
 WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 KEY = ["id", "version"]
-#: What travels to a bucket: a string of words, the run it is from and its place there.
-PACKED = {"bucket": pa.int64(), "minimiser": pa.int64(), "piece": pa.int64(), "offset": pa.int32(), "often": pa.bool_(), "words": pa.binary()}
+#: What travels to a bucket: a string of words, the run it is from and its place there. A window of a
+#: common minimiser has no words; ``bucket`` and ``check`` are the halves of its hash.
+PACKED = {"bucket": pa.int64(), "check": pa.int64(), "minimiser": pa.int64(), "piece": pa.int64(), "offset": pa.int32(), "often": pa.bool_(), "words": pa.binary()}
+PACKED_WORDS, OFTEN = list(PACKED).index("words"), list(PACKED).index("often")
+#: What repeats in a run: first word and number of words.
+FOUND = ["minimiser", "piece", "offset", "covers"]
 #: A multiplier and its inverse among 64-bit integers.
 ODD = 0x9E3779B97F4A7C15
 INVERSE = pow(ODD, -1, 1 << 64)
@@ -109,21 +114,29 @@ def _find_runs(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 def _pack_runs(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each listed run of a text as one string of words; windows of a common minimiser each for itself."""
+    """Each listed run of a text as one string of words; windows of a common minimiser each as a hash.
+
+    Copies of a window within a slice of texts are known to repeat, so only the first goes
+    where it meets those of other slices. The others get hashes of their own, which spreads them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 0):
-            out = []
+            out, seen = [], {}
             for text, runs in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
                 words = text.encode().split()
                 for r in runs:
                     own, piece = (r["minimiser"], r["piece"]), words[r["start"] : r["start"] + r["n"]]
                     if r["common"]:
                         for i in range(r["n"] - window + 1):
-                            alone = b" ".join(piece[i : i + window])
-                            out.append((xxhash.xxh64_intdigest(alone) - (1 << 63), *own, i, r["often"], alone))
+                            digest = xxhash.xxh3_128_digest(b" ".join(piece[i : i + window]))
+                            first = seen.setdefault(digest, len(out))
+                            if copy := first < len(out):
+                                out[first] = (*out[first][:OFTEN], True, None)
+                                digest = xxhash.xxh3_128_digest(b"%d:%d" % (r["piece"], i))
+                            out.append((*struct.unpack("<qq", digest), *own, i, r["often"] or copy, None))
                     else:
-                        out.append((own[0], *own, 0, r["often"], b" ".join(piece)))
+                        out.append((own[0], 0, *own, 0, r["often"], b" ".join(piece)))
             columns = list(zip(*out, strict=True)) or [[]] * len(PACKED)
             yield pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, PACKED.values(), strict=True)], list(PACKED))
 
@@ -157,18 +170,44 @@ def repeated_runs(packed: list[bytes], often: np.ndarray, window: int) -> tuple[
     return piece[runs], runs - (np.cumsum(counts) - counts)[piece[runs]], ends - runs + window - 1
 
 
+def _equal_neighbours(rows: pa.Table) -> np.ndarray:
+    """Which windows, sorted by hash, repeat: those marked ``often`` and those with an equal one beside them."""
+    bucket, check = rows.column("bucket").to_numpy(), rows.column("check").to_numpy()
+    same = (bucket[1:] == bucket[:-1]) & (check[1:] == check[:-1])
+    return rows.column("often").to_numpy() | np.r_[False, same] | np.r_[same, False]
+
+
 def _compare(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Repeated runs of the pieces of a partition, which come sorted by bucket."""
+    """Repeated runs of the pieces of a partition, which come sorted by bucket, those without words last.
+
+    Of the latter only one batch is held at a time, however many windows are equal.
+    """
 
     def found(rows: pa.Table) -> pa.RecordBatch:
         at, start, n = repeated_runs(rows.column("words").to_pylist(), rows.column("often").to_numpy(), window)
         minimiser, piece, offset = (rows.column(c).to_numpy()[at] for c in ("minimiser", "piece", "offset"))
         columns = [minimiser, piece, (offset + start).astype(np.int32), n.astype(np.int32)]
-        return pa.record_batch(list(map(pa.array, columns)), ["minimiser", "piece", "offset", "covers"])
+        return pa.record_batch(list(map(pa.array, columns)), FOUND)
+
+    def covered(rows: pa.Table, repeated: np.ndarray) -> pa.RecordBatch:
+        columns = [rows.column(c).to_numpy()[repeated] for c in FOUND[:3]]
+        return pa.record_batch([*map(pa.array, columns), pa.array(np.full(repeated.sum(), window, np.int32))], FOUND)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for rows in text_slices(batches, 5):
+        last_window: list[pa.RecordBatch] = []
+        for rows in text_slices(batches, PACKED_WORDS):
+            packed = len(rows) - rows.column(PACKED_WORDS).null_count
+            if packed < len(rows):
+                hashed = pa.Table.from_batches([*last_window, rows.slice(packed)])
+                repeated = _equal_neighbours(hashed)
+                yield covered(hashed.slice(0, len(hashed) - 1), repeated[:-1])
+                # The last window may have its equal in the next batch, but keeps what is known of it.
+                last = rows.slice(len(rows) - 1)
+                last_window = [last.set_column(OFTEN, "often", pa.array(repeated[-1:]))]
+            rows = rows.slice(0, packed)
+            if not packed:
+                continue
             held.append(rows)
             buckets = rows.column(0).to_numpy()
             last = int(np.searchsorted(buckets, buckets[-1]))
@@ -177,6 +216,9 @@ def _compare(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 held = [rows.slice(last)]
         if held:
             yield found(pa.Table.from_batches(held))
+        if last_window:
+            hashed = pa.Table.from_batches(last_window)
+            yield covered(hashed, _equal_neighbours(hashed))
 
     return run
 
@@ -192,19 +234,21 @@ def repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     where sorting finds the repeated ones. A minimiser that stands at one place in the corpus has
     no repeated windows, so its string stays where it is; one that stands at two places of a
     single string, as where a text repeats a word, may have some. Of equal strings, which 128 bits of
-    hashes tell, only one travels, and windows of a very common minimiser spread by their
-    own hash, so no passage can fill a bucket.
+    hashes tell, only one travels. Windows of a very common minimiser travel without their
+    words, as 128 bits of hash, and are compared while they stream by in sorted order, so a
+    task needs no more memory for a passage that very many documents share.
 
     ``row`` is carried along so that a later join of the same ``docs`` on ``id, version``
     can use the same shuffle.
     """
     runs = docs.select(*KEY, "text").mapInArrow(_find_runs(window), "id bigint, version bigint, start int, n int, minimiser bigint, places int, piece bigint")
-    shared = runs.groupBy("minimiser").agg(F.count("*").alias("runs"), F.sum("places").alias("places")).where("places > 1")
-    live = runs.drop("places").join(shared.select("minimiser", (F.col("runs") > COMMON).alias("common")), "minimiser")
+    shared = runs.groupBy("minimiser").agg(F.count("*").alias("runs"), F.sum("places").alias("places"), F.sum("n").alias("words")).where("places > 1")
+    common = (F.col("runs") > COMMON) | (F.col("words") > 2 * COMMON * window)
+    live = runs.drop("places").join(shared.select("minimiser", common.alias("common")), "minimiser")
     first = live.groupBy("minimiser", "piece").agg(F.min(F.struct(*KEY, "start", "n", "common")).alias("at"), (F.count("*") > 1).alias("often"))
     packed = first.groupBy("at.id", "at.version").agg(F.collect_list(F.struct("minimiser", "piece", "at.start", "at.n", "at.common", "often")).alias("runs"))
-    strings = docs.join(packed, KEY).select("text", "runs", "row").mapInArrow(_pack_runs(window), "bucket bigint, minimiser bigint, piece bigint, offset int, often boolean, words binary")
-    sorted_strings = strings.repartition("bucket").sortWithinPartitions("bucket")
+    strings = docs.join(packed, KEY).select("text", "runs", "row").mapInArrow(_pack_runs(window), "bucket bigint, check bigint, minimiser bigint, piece bigint, offset int, often boolean, words binary")
+    sorted_strings = strings.repartition("bucket").sortWithinPartitions(F.col("words").isNull(), "bucket", "check")
     repeats = sorted_strings.mapInArrow(_compare(window), "minimiser bigint, piece bigint, offset int, covers int")
     places = live.select(*KEY, "start", "minimiser", "piece").join(repeats, ["minimiser", "piece"])
     return places.groupBy(*KEY).agg(F.collect_set(F.struct((F.col("start") + F.col("offset")).alias("start"), F.col("covers").alias("n"))).alias("spans"))
