@@ -20,6 +20,11 @@ from txnwatch.llm.toxicity import RANGES, calibrate, clause_scores, document_tox
         ("I will kill you.", [3.0]),
         ("Kill the process and restart it.", []),
         ("STUPID\nSTUPID", [2.0, 2.0]),
+        ("“You are an idiot”", [3.0]),
+        ("«idiot»", [2.0]),
+        ("you idiot—leave", [3.0]),
+        ("you idiot… go", [3.0]),
+        ("stupid/ugly", [4.0]),
         ("A clean text about the garden.", []),
         ("", []),
         (None, []),

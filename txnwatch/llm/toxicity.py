@@ -28,7 +28,6 @@ CLASS_OF = {word: kind for kind, words in LEXICON.items() for word in words.spli
 TRIGGERS = frozenset(word for word, kind in CLASS_OF.items() if kind in ("insult", "threat"))
 TOKEN = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?;\n]")
 SYMBOLS = (*LEXICON, "other", "end")
-PUNCTUATION = ".,;:!?\"'()[]*#$&-"
 
 #: Upper ends of the score ranges that are calibrated against labels, and how a range is judged without any.
 RANGES = ((0.0, 0.05), (1.0, 0.4), (2.0, 0.75), (4.0, 0.9), (float("inf"), 0.97))
@@ -106,12 +105,12 @@ def grammar() -> tuple[list[dict[str, tuple[int, float]]], dict[str, str]]:
 
 def clause_scores(text: str | None) -> list[float]:
     """The weight of each clause of a text in which the grammar matches something."""
-    lowered = (text or "").lower()
-    if TRIGGERS.isdisjoint(word.strip(PUNCTUATION) for word in lowered.split()) and TRIGGERS.isdisjoint(TOKEN.findall(lowered) if "’" in lowered else ()):
+    tokens = TOKEN.findall((text or "").lower())
+    if TRIGGERS.isdisjoint(tokens):
         return []
     table, kinds = grammar()
     scores, state, total = [], 0, 0.0
-    for token in TOKEN.findall(lowered):
+    for token in tokens:
         symbol = "end" if token in ".!?;\n" else kinds.get(token.replace("’", "'"), "other")
         state, weight = table[state][symbol]
         total += weight
