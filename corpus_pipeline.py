@@ -18,8 +18,15 @@ from txnwatch.llm.tokens import encode_texts, read_vocabulary
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language; those without any letter go."""
-    return identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    """Documents with letters, in a language that contains some of their n-grams.
+
+    Where no document has both a text and a language there is nothing to learn from, so all
+    documents with a letter stay.
+    """
+    known = learn_languages(docs)
+    if not known.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, known).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0)).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
