@@ -6,7 +6,6 @@ import math
 import string
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,6 @@ RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www
 #: Words in hosts and paths of sites that a corpus shouldn't have; URLs with one of them teach what else such URLs hold.
 UNWANTED = ("ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "loans", "pharmacy", "pills", "poker", "porn", "replica", "sex", "slots", "spam", "track", "tracker", "viagra", "warez", "xxx")
 LONGEST_WORD = 20
-#: Tokens are counted in so many buckets by hash, which bounds the model's size.
-BUCKETS = 1 << 18
 #: What each token is taken to have been seen besides its true count.
 SMOOTHING = 0.1
 
@@ -91,23 +88,19 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     return names.join(known, "name", "left").mapInArrow(run, "name string, words array<string>")
 
 
-def naive_bayes_weights(urls: DataFrame, unwanted: Sequence[str]) -> tuple[float, np.ndarray]:
-    """The log odds of a URL to be unwanted, and what a token of each hash bucket adds.
+def naive_bayes_weights(urls: DataFrame, unwanted: Sequence[str]) -> tuple[float, DataFrame]:
+    """The log odds of a URL to be unwanted, and ``word, weight``: what each word adds.
 
     ``urls`` has ``words``. URLs with an unwanted word are the one class, the rest the other.
+    Weights are decimals, so their sums don't depend on the order of rows.
     """
     marked = urls.select("words", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))).alias("bad"))
     n = {row["bad"]: row["n"] for row in marked.groupBy("bad").agg(F.count("*").alias("n")).collect()}
-    counts = marked.select("bad", F.explode("words").alias("word")).groupBy("bad", _bucket(F.col("word")).alias("bucket")).agg(F.count("*").alias("n")).toArrow()
-    bad, bucket = counts.column("bad").to_numpy().astype(int), counts.column("bucket").to_numpy()
-    seen = np.zeros((2, BUCKETS))
-    seen[bad, bucket] = counts.column("n").to_numpy()
-    log_share = np.log(seen + SMOOTHING) - np.log(seen.sum(axis=1, keepdims=True) + SMOOTHING * max(1, seen.any(axis=0).sum()))
-    return math.log((n.get(True, 0) + 1) / (n.get(False, 0) + 1)), log_share[1] - log_share[0]
-
-
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
+    counts = save(marked.select("bad", F.explode("words").alias("word")).groupBy("word").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")))
+    total = counts.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("bad", "good"))).first()
+    log_share = lambda c: F.log((F.col(c) + SMOOTHING) / (total[c] + SMOOTHING * max(1, total["words"])))
+    weights = counts.select("word", (log_share("bad") - log_share("good")).cast("decimal(18,12)").alias("weight"))
+    return math.log((n.get(True, 0) + 1) / (n.get(False, 0) + 1)), weights
 
 
 def judge_urls(urls: DataFrame, counts: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, unwanted: Sequence[str] = UNWANTED) -> DataFrame:
@@ -126,18 +119,11 @@ def judge_urls(urls: DataFrame, counts: DataFrame, rules: Sequence[tuple[str, st
     split = parts.join(split_names(parts.where("name IS NOT NULL"), counts), "name", "left")
     host_words = split.groupBy("host").agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("at", "words"))), lambda x: F.coalesce(x["words"], F.array().cast("array<string>")))).alias("host_words"))
     path_words = F.regexp_extract_all(F.lower("path"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    worded = save(rows.join(save(host_words), "host").withColumn("words", F.concat("host_words", path_words)).drop("host_words"))
+    words = F.concat("host_words", path_words)
+    worded = save(rows.join(save(host_words), "host").select("row", "host", "path", words.alias("words"), F.monotonically_increasing_id().alias("at")))
     prior, weights = naive_bayes_weights(worded, unwanted)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            buckets = batch.column(0)
-            owner = np.repeat(np.arange(len(buckets)), np.diff(buckets.offsets.to_numpy()))
-            odds = prior + np.bincount(owner, weights[buckets.flatten().to_numpy()], len(buckets))
-            yield pa.record_batch([pa.array(odds), *batch.columns[1:]], ["log_odds", *batch.schema.names[1:]])
-
-    kinds = "row " + worded.schema["row"].dataType.simpleString() + ", host string, path string, words array<string>"
-    scored = worded.select(F.transform("words", _bucket).alias("buckets"), "row", "host", "path", "words").mapInArrow(score, f"log_odds double, {kinds}")
+    sums = worded.select("at", F.explode("words").alias("word")).join(weights, "word").groupBy("at").agg(F.sum("weight").cast("double").alias("added"))
+    scored = worded.join(sums, "at", "left").withColumn("log_odds", F.lit(prior) + F.coalesce("added", F.lit(0.0)))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     own = F.when((F.size("words") > 0) & (F.col("log_odds") > 0), "block").otherwise("allow")
     return scored.select("row", "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"), "words", "log_odds")
