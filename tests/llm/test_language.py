@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
@@ -41,9 +42,18 @@ def test_odd_texts_have_defined_languages(spark):
     assert {r.lang_pred for r in identify_languages(docs, learn_languages(docs.limit(0))).collect()} == {"und"}
 
 
-def test_many_languages_share_a_slot():
-    import numpy as np
+def test_filters_err_as_often_as_they_say():
+    rng = np.random.default_rng(3)
+    keys, foreign = (rng.integers(0, 1 << 64, n, np.uint64) for n in (400_000, 1_000_000))
+    known = LanguageFilter.build(["a", "b"], keys, np.arange(len(keys)) % 4 // 3)
+    held = np.full((len(foreign), 1), 255, np.uint8)
+    for slot in known._slots(foreign):
+        held &= known.slots[slot]
+    measured = np.unpackbits(held, axis=1, count=2).mean(axis=0)
+    assert np.allclose(measured, known.false_positives(), rtol=0.1)
+
 
+def test_many_languages_share_a_slot():
     keys = np.arange(1, 41, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     known = LanguageFilter.build([f"l{i:02}" for i in range(40)], keys, np.arange(40))
     assert known.slots.shape[1] == 5 and (known.false_positives() < 1e-9).all()

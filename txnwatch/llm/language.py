@@ -22,6 +22,8 @@ MIN_RATE = 1e-5
 #: A language contains an n-gram if it is at least this often as frequent there as in any other.
 MIN_SHARE = 0.5
 SLOT_BITS, HASHES = 21, 3
+#: What makes each hash of an n-gram differ from the others: a shift above zero and an odd multiplier.
+SHIFTS, MULTIPLIERS = (29, 32, 37), (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)
 UNKNOWN = "und"
 
 
@@ -76,7 +78,8 @@ class LanguageFilter:
     @staticmethod
     def _slots(keys: np.ndarray) -> Iterator[np.ndarray]:
         for i in range(HASHES):
-            yield ((keys * np.uint64(2 * i + 1) ^ keys >> np.uint64(7 * i)) >> np.uint64(64 - SLOT_BITS - i)) & np.uint64((1 << SLOT_BITS) - 1)
+            mixed = (keys ^ keys >> np.uint64(SHIFTS[i])) * np.uint64(MULTIPLIERS[i])
+            yield mixed >> np.uint64(64 - SLOT_BITS)
 
     def shares(self, texts: list[str | None]) -> np.ndarray:
         """For each text and language, the share of its n-grams that the language contains.
