@@ -28,8 +28,9 @@ def test_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame([(*c, 0) for c in CALLS], "conv_id bigint, turn int, call_id string, name string, arguments string, step int")
     results = spark.createDataFrame([(1, 2, "a", "first"), (1, 4, "a", "second"), (2, 4, "b", "other"), (1, 9, "c", None)], "conv_id bigint, turn int, call_id string, content string")
     schemas = spark.createDataFrame(SCHEMAS, "name string, argument string, type string, required boolean")
-    rows = {(r.conv_id, r.call_id): r for r in link_tool_calls(calls, results, schemas).collect()}
-    assert len(rows) == 10
+    linked = sorted(link_tool_calls(calls, results, schemas).collect(), key=lambda r: -r.turn)
+    rows = {(r.conv_id, r.call_id): r for r in linked}
+    assert len(rows) == 10 and len(linked) == 11
     assert [rows[1, c].step for c in "abc"] == [0, 1, 2]
     assert [rows[2, c].step for c in "apqr"] == [0, None, None, None]
     assert rows[1, "a"].answered and rows[1, "c"].answered and not rows[2, "a"].answered
@@ -39,3 +40,12 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert rows[3, "x"].errors == ["unknown tool"] and rows[3, "y"].errors == ["arguments are no JSON object"]
     assert all(json.loads(r.message)["id"] == key[1] for key, r in rows.items())
     assert link_tool_calls(calls.limit(0), results, schemas).count() == 0
+
+
+def test_an_id_used_again_gets_the_next_result(spark):
+    # Made-up calls: "a" is used in three turns, and "b" needs the second of them.
+    arguments = ['{"query": "x"}', '{"query": {"$result": "a"}}', '{"query": {"$result": "a"}}', '{"query": "y"}']
+    calls = spark.createDataFrame([(1, t, c, "search", a) for t, c, a in zip([1, 3, 5, 7], "aaba", arguments, strict=True)], "conv_id bigint, turn int, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, 2, "a", "first"), (1, 4, "a", "second"), (1, 5, "a", "late"), (1, 6, "b", "third")], "conv_id bigint, turn int, call_id string, content string")
+    rows = sorted(link_tool_calls(calls, results, spark.createDataFrame(SCHEMAS, "name string, argument string, type string, required boolean")).collect(), key=lambda r: r.turn)
+    assert [(r.turn, r.call_id, r.step, r.answered, json.loads(r.message).get("result")) for r in rows] == [(1, "a", 0, True, "first"), (3, "a", 1, True, "second"), (5, "b", 2, True, "third"), (7, "a", 0, False, None)]

@@ -2,27 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.llm.common import save
 
 #: An argument that stands for the result of another call: {"$result": "<call_id>"}.
 REFERENCE = r'"\$result"\s*:\s*"([^"\\]+)"'
-KEY = ["conv_id", "call_id"]
+ID = ["conv_id", "call_id"]
+#: A conversation may use an id again in a later turn.
+KEY = [*ID, "turn"]
 #: How the type names of schemas match the types of JSON values.
 JSON_TYPES = {"string": "STRING%", "integer": "BIGINT", "number": "BIGINT|DECIMAL%|DOUBLE", "boolean": "BOOLEAN", "object": "OBJECT%", "array": "ARRAY%"}
 
 
+def calls_meant(calls: DataFrame, uses: DataFrame, own_turn: bool) -> DataFrame:
+    """``uses`` of call ids (``conv_id, call_id, turn`` and any others) with the turn ``of`` the call each means.
+
+    That is the latest call with the id before the use, or in its turn too if ``own_turn``;
+    if there is none, the first call with it. ``of`` is null for an id that no call has.
+    """
+    others = [c for c in uses.columns if c not in KEY]
+    marked = calls.select(*KEY, F.col("turn").alias("called"), F.lit(0 if own_turn else 2).alias("order"))
+    both = marked.unionByName(uses.withColumn("order", F.lit(1)), allowMissingColumns=True)
+    whole = Window.partitionBy(*ID)
+    before = whole.orderBy("turn", "order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    of = F.coalesce(F.last("called", ignorenulls=True).over(before), F.min("called").over(whole))
+    return both.withColumn("of", of).where("order = 1").select(*KEY, *others, "of")
+
+
 def call_steps(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, step``: the earliest step at which each call can run.
+    """``conv_id, call_id, turn, step``: the earliest step at which each call can run.
 
     A call without references runs at step 0, any other after the last call it refers to.
     Calls that wait for each other, or for a call that isn't there, get no row. Takes as
     many rounds as the longest chain of references has calls.
     """
-    calls = calls.where("call_id IS NOT NULL").select(F.struct(*KEY).alias("call"), "conv_id", F.explode_outer(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1)).alias("needs"))
-    needs = save(calls.select("call", F.when(F.col("needs").isNotNull(), F.struct("conv_id", F.col("needs").alias("call_id"))).alias("needs")).distinct())
+    calls = calls.where("call_id IS NOT NULL").withColumn("call_id", F.col("call_id").cast("string"))
+    references = calls.select(F.struct(*KEY).alias("call"), "conv_id", "turn", F.explode(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1)).alias("call_id"))
+    meant = calls_meant(calls, references, own_turn=False).select("call", F.struct("conv_id", "call_id", F.col("of").alias("turn")).alias("needs"))
+    alone = calls.where(~F.coalesce(F.col("arguments").rlike(REFERENCE), F.lit(False))).select(F.struct(*KEY).alias("call"), F.lit(None).cast(meant.schema["needs"].dataType).alias("needs"))
+    needs = save(meant.unionByName(alone).distinct())
     free = needs.groupBy("call").agg(F.count("needs").alias("n"))
     placed = latest = save(free.where("n = 0").select("call", F.lit(0).alias("step")))
     waiting, step = save(free.where("n > 0")), 0
@@ -36,14 +56,14 @@ def call_steps(calls: DataFrame) -> DataFrame:
 
 
 def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
-    """``conv_id, call_id, errors``: what is wrong with the arguments of each call that has an error."""
+    """``conv_id, call_id, turn, errors``: what is wrong with the arguments of each call that has an error."""
     parsed = calls.select(*KEY, "name", F.try_parse_json("arguments").alias("args"), "arguments")
     is_object = F.coalesce(F.schema_of_variant("args").startswith("OBJECT"), F.lit(False))
     known = schemas.select("name").distinct().withColumn("known", F.lit(True))
     whole = parsed.join(known, "name", "left").select(*KEY, F.when(F.col("known").isNull(), "unknown tool").when(~is_object, "arguments are no JSON object").alias("error"))
 
     objects = parsed.where(is_object)
-    given = calls.sparkSession.sql("SELECT conv_id, call_id, name, key AS argument, schema_of_variant(value) AS kind FROM {objects}, LATERAL variant_explode(args)", objects=objects)
+    given = calls.sparkSession.sql("SELECT conv_id, call_id, turn, name, key AS argument, schema_of_variant(value) AS kind FROM {objects}, LATERAL variant_explode(args)", objects=objects)
     fits = F.lit(False)
     for kind, patterns in JSON_TYPES.items():
         fits |= (F.col("type") == kind) & F.expr(" OR ".join(f"kind LIKE '{p}'" for p in patterns.split("|")))
@@ -64,17 +84,18 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``conv_id, turn, call_id, content``, ``schemas`` one row ``name, argument, type,
     required`` per argument of a tool. ``message`` is canonical JSON: sorted keys, no white
     space, nulls left out. ``step`` orders calls after those whose results they use and is
-    null if that can't be met. A call without conv_id or call_id is left out; of calls that
-    share an id in a conversation the first by turn counts, and so does the first result. No
-    calls give no rows.
+    null if that can't be met. A call without conv_id or call_id is left out. A conversation
+    may use an id again in a later turn: a result, and a reference, then means the latest
+    call with the id so far. Of several results of a call the first by turn counts, of calls
+    that share id and turn the first by name and arguments. No calls give no rows.
     """
-    first = lambda df, *columns: df.select(*KEY, "turn", *columns).dropna(subset=KEY).groupBy(*KEY).agg(F.min(F.struct(F.coalesce("turn", F.lit(2**31 - 1)).alias("turn"), *columns)).alias("it")).select(*KEY, "it.*")
-    calls = save(first(calls, "name", "arguments"))
-    answers = first(results, "content").select(*KEY, F.lit(True).alias("answered"), "content")
+    placed = lambda df, *columns: df.dropna(subset=ID).select(*ID, F.coalesce("turn", F.lit(2**31 - 1)).alias("turn"), *columns)
+    calls = save(placed(calls, "name", "arguments").groupBy(*KEY).agg(F.min(F.struct("name", "arguments")).alias("it")).select(*KEY, "it.*"))
+    answers = calls_meant(calls, placed(results, "content"), own_turn=True).groupBy(*ID, F.col("of").alias("turn")).agg(F.min(F.struct(F.col("turn").alias("at"), "content"))["content"].alias("content"), F.lit(True).alias("answered"))
     linked = calls.join(answers, KEY, "left").join(call_steps(calls), KEY, "left").join(argument_errors(calls, schemas), KEY, "left")
     canonical = F.to_json(F.try_parse_json("arguments"))
     pair = lambda key, value: F.concat(F.lit(f'"{key}":'), value)
     quoted = lambda c: F.expr(f"substring(to_json(array({c})), 2, length(to_json(array({c}))) - 2)")
     parts = F.array(pair("arguments", canonical), pair("id", quoted("cast(call_id AS string)")), pair("name", F.when(F.col("name").isNotNull(), quoted("name"))), pair("result", F.when(F.col("content").isNotNull(), quoted("content"))))
     message = F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
-    return linked.select(*KEY, "turn", "step", F.coalesce("answered", F.lit(False)).alias("answered"), F.coalesce("errors", F.array().cast("array<string>")).alias("errors"), message.alias("message"))
+    return linked.select(*KEY, "step", F.coalesce("answered", F.lit(False)).alias("answered"), F.coalesce("errors", F.array().cast("array<string>")).alias("errors"), message.alias("message"))
