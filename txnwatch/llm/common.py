@@ -35,6 +35,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def draw_labels(labels: DataFrame, limit: int) -> DataFrame:
+    """``doc_id, label`` of about ``limit`` documents, drawn by a hash of their ids; all, if there are fewer.
+
+    Rows with a null take no part. A document with several labels has the largest. The draw
+    bounds the table, so it may be broadcast.
+    """
+    labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
+    share = round(limit / max(limit, labels.count()) * (1 << 20))
+    return labels.where(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 20)) < F.lit(share))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``max_bytes`` of text, one longer text at most.
 

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.llm.common import read_table, text_slices
+from txnwatch.llm.common import draw_labels, read_table, text_slices
 
 #: A word is a run of letters and digits or a run of other signs.
 WORD = re.compile(r"\w+|[^\w\s]+")
@@ -108,10 +108,6 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_TEXTS) -> np
     read for training, by one task, as a stream that it holds no more than a batch of.
     Without any labels all weights are 0.
     """
-    labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
-    share = limit / max(limit, labels.count())
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 20)) < F.lit(round(share * (1 << 20))))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = FollowTheLeader()
         for batch in batches:
@@ -122,8 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_TEXTS) -> np
         used = np.flatnonzero(weights)
         yield pa.record_batch([pa.array(used), pa.array(weights[used])], ["bucket", "weight"])
 
-    # The draw bounds the labels, so their table may be broadcast.
-    rows = _training_rows(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
+    rows = _training_rows(docs.select("doc_id", "text").join(F.broadcast(draw_labels(labels, limit)), "doc_id"))
     ordered = rows.repartition(1).sortWithinPartitions("epoch", "turn")
     weights = np.zeros(1 << BUCKET_BITS)
     for bucket, weight in ordered.mapInArrow(run, "bucket bigint, weight double").collect():

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from typing import Any, NamedTuple
 
@@ -11,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.llm.common import held_out, read_table, save, text_slices
+from txnwatch.llm.common import draw_labels, held_out, read_table, save, text_slices
 
-#: Words that the grammar tells apart; all others are the same to it.
+#: Words that the grammar tells apart without any labels; all others are the same to it.
 LEXICON = {
     "insult": "asshole bastard bitch clown coward cretin disgusting dumb fool garbage idiot idiotic idiots imbecile jerk loser losers moron "
     "morons pathetic pig scum scumbag stupid trash ugly vermin worthless arschloch dummkopf idioten trottel connard crétin imbécile salaud "
@@ -26,6 +27,11 @@ LEXICON = {
 }
 CLASS_OF = {word: kind for kind, words in LEXICON.items() for word in words.split()}
 TRIGGERS = frozenset(word for word, kind in CLASS_OF.items() if kind in ("insult", "threat"))
+NO_WORDS: Mapping[str, float] = {}
+#: Labelled texts that further insults are learnt from at most, as expected value of the draw.
+LABELLED_TEXTS = 40_000
+#: An insult is learnt if at least this many labelled texts hold it and this share of them is toxic.
+LEAST_TEXTS, LEAST_SHARE = 3, 0.8
 TOKEN = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?;\n]")
 SYMBOLS = (*LEXICON, "other", "end")
 
@@ -103,24 +109,48 @@ def grammar() -> tuple[list[dict[str, tuple[int, float]]], dict[str, str]]:
     return table, CLASS_OF
 
 
-def clause_scores(text: str | None) -> list[float]:
-    """The weight of each clause of a text in which the grammar matches something."""
+def clause_scores(text: str | None, insults: Mapping[str, float] = NO_WORDS) -> list[float]:
+    """The weight of each clause of a text in which the grammar matches something.
+
+    ``insults`` are learnt ones with their strength, by which the grammar's weights are
+    multiplied; the others have a strength of 1.
+    """
     tokens = TOKEN.findall((text or "").lower())
-    if TRIGGERS.isdisjoint(tokens):
+    if TRIGGERS.isdisjoint(tokens) and insults.keys().isdisjoint(tokens):
         return []
     table, kinds = grammar()
     scores, state, total = [], 0, 0.0
     for token in tokens:
-        symbol = "end" if token in ".!?;\n" else kinds.get(token.replace("’", "'"), "other")
+        word = token.replace("’", "'")
+        symbol = "end" if token in ".!?;\n" else kinds.get(word) or ("insult" if word in insults else "other")
         state, weight = table[state][symbol]
-        total += weight
+        total += weight * insults.get(word, 1.0)
         if symbol == "end" and total:
             scores.append(total)
             total = 0.0
     return scores + [total] * (total > 0)
 
 
-def match_clauses(docs: DataFrame) -> DataFrame:
+def learn_insults(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_TEXTS) -> dict[str, float]:
+    """Words that stand almost only in toxic texts, in any language, with their strength.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label`` (1: toxic, 0: not).
+    The strength is half the log odds of a text that holds the word. No labels give no words.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, 0):
+            words = [sorted({t.replace("’", "'") for t in TOKEN.findall((text or "").lower())}) for text in rows.column(0).to_pylist()]
+            yield pa.record_batch([pa.array(words, pa.list_(pa.string())), rows.column(1)], ["words", "label"])
+
+    known = docs.select("doc_id", "text").join(F.broadcast(draw_labels(labels, limit)), "doc_id")
+    words = known.select("text", F.col("label").cast("int")).mapInArrow(run, "words array<string>, label int")
+    counts = words.select(F.explode("words").alias("word"), "label").groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+    found = counts.where((F.col("n") >= LEAST_TEXTS) & (F.col("toxic") >= F.col("n") * LEAST_SHARE) & (F.length("word") > 1))
+    return {word: math.log((toxic + 0.5) / (n - toxic + 0.5)) / 2 for word, n, toxic in found.collect()}
+
+
+def match_clauses(docs: DataFrame, insults: Mapping[str, float] = NO_WORDS) -> DataFrame:
     """``row, clauses, weight`` for each row of ``docs`` (``text`` and any others): its matched clauses and their sum.
 
     A text that is null or empty, or without insults and threats, has none and weighs 0.
@@ -128,7 +158,7 @@ def match_clauses(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 0):
-            scores = [clause_scores(text) for text in rows.column(0).to_pylist()]
+            scores = [clause_scores(text, insults) for text in rows.column(0).to_pylist()]
             yield pa.record_batch([pa.array(scores, pa.list_(pa.float64())), pa.array([sum(s) for s in scores], pa.float64()), rows.column(1)], ["clauses", "weight", "row"])
 
     rows = docs.select("text", F.struct("*").alias("row"))
@@ -156,10 +186,11 @@ def calibrate(labelled: DataFrame) -> list[float]:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of all ``documents`` from 0 to 1, calibrated on the labels of two thirds of them."""
+    """Toxicity of all ``documents`` from 0 to 1, learnt from the labels of two thirds of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    matched = save(match_clauses(docs).select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "weight"))
-    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rates = calibrate(matched.where("NOT held_out").join(labels, "doc_id"))
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out(F.col("doc_id")))
+    insults = learn_insults(docs, labels)
+    matched = save(match_clauses(docs, insults).select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "weight"))
+    rates = calibrate(matched.join(labels.groupBy("doc_id").agg(F.max("label").alias("toxic")), "doc_id"))
     score = F.element_at(F.array(*map(F.lit, rates)), _range(F.col("weight")) + 1)
     return matched.select("doc_id", "held_out", score.alias("score"), (score >= 0.7).cast("int").alias("predicted"), "weight")
