@@ -282,6 +282,8 @@ def test_feed_validation_reasons(spark):
 
 
 def test_fold_ignores_case_and_marks_but_keeps_spaces(spark):
+    import unicodedata
+
     from txnwatch.functions.text import fold
 
     # Made-up city spellings: precomposed and combining accents, case, sharp s, spaces.
@@ -295,6 +297,9 @@ def test_fold_ignores_case_and_marks_but_keeps_spaces(spark):
         ("Delhi", "Pune", False),
         ("Ἀθήνα", "Αθηνα", True),
         ("が", "か", True),
+        ("서울 강남", unicodedata.normalize("NFD", "서울 강남"), True),
+        ("서울", "서을", False),
+        ("가", "각", False),
         ("क़", "क", True),
     ]
     df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a string, b string")

@@ -16,7 +16,7 @@ BATCH_QUERIES = [
     "kpi_summary", "flagged_by_account_type", "daily_trend", "alerts_by_rule", "recent_alerts",
     "high_frequency_detail", "kpi_by_account_type", "daily_trend_by_account_type", "account_daily_activity",
     "merchant_concentration", "rule_engine_alerts", "daily_rule_hits", "detector_flag_agreement",
-    "alert_rule_confirmation", "account_risk_profile", "rule_hits_by_branch", "check_integrity", "load_audit", "alert_timing_check",
+    "transaction_bursts", "compromised_merchants", "alert_rule_confirmation", "account_risk_profile", "rule_hits_by_branch", "check_integrity", "load_audit", "alert_timing_check",
     "flagged_without_alert", "dedupe_transactions", "conform_txn_feed", "fill_home_city", "repair_txn_cities",
     "approx_kpi_summary", "approx_volume_by_account_type", "approx_daily_trend", "approx_high_frequency_accounts",
 ]
@@ -101,3 +101,9 @@ def test_hot_account_is_split_in_joins(spark, splitting, query):
     df = query(txns, accounts)
     df.collect()
     assert "skew=true" in plan_of(df)
+
+
+def test_recent_alerts_read_few_days_and_shuffle_only_alerted_transactions(spark, root):
+    plan = plan_of(jobs.recent_alerts(spark, root))
+    assert re.search(r"Filter .*txn_date#\d+ >= 2024-", plan)
+    assert not re.search(r"Exchange hashpartitioning\(txn_id#\d+L, account_id", plan)

@@ -26,7 +26,7 @@ def _letters() -> tuple[dict[str, str], dict[str, str]]:
     """Letters that fold to one other letter, and those that fold to several (as the German sharp s does)."""
     one, several = {}, {}
     for letter in map(chr, range(sys.maxunicode + 1)):
-        # Hangul syllables are letters without marks; they stay whole.
+        # Korean syllables have no marks; they are spelt out apart.
         if letter.isalpha() and not "가" <= letter <= "힣":
             folded = _bare(_bare(letter).casefold())
             if folded not in ("", letter):
@@ -34,8 +34,26 @@ def _letters() -> tuple[dict[str, str], dict[str, str]]:
     return one, several
 
 
+def _spell_hangul(c: Column) -> Column:
+    """Text with each Korean syllable written as its two or three letters, as decomposed text has them.
+
+    Syllables are numbered by first letter, vowel and last letter, of which there are 19, 21
+    and 28 with none.
+    """
+    letter = lambda code: F.decode(F.unhex(F.hex(code)), "UTF-16BE")
+
+    def spell(sign: Column) -> Column:
+        n = F.ascii(sign) - F.lit(ord("가"))
+        first, vowel, last = F.floor(n / 588), F.floor(n % 588 / 28), n % 28
+        ending = F.when(last > 0, letter(last + 0x11A7)).otherwise("")
+        return F.when(sign.between("가", "힣"), F.concat(letter(first + 0x1100), letter(vowel + 0x1161), ending)).otherwise(sign)
+
+    return F.when(c.rlike("[가-힣]"), F.array_join(F.transform(F.split(c, ""), spell), "")).otherwise(c)
+
+
 def fold(c: Column) -> Column:
     """Comparison key ignoring case and accents, keeping every space."""
     one, several = _letters()
+    c = _spell_hangul(c)
     single = F.regexp_replace(F.translate(c, "".join(one), "".join(one.values())), r"\p{M}", "")
     return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), several.items(), single)

@@ -22,6 +22,11 @@ def whole_second(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", -F.pmod(epoch_micros(ts), F.lit(1_000_000)), ts)
 
 
+def moment(ts: datetime.datetime) -> Column:
+    """A wall-clock time as an NTZ literal."""
+    return F.expr(f"TIMESTAMP_NTZ'{ts.isoformat(sep=' ')}'")
+
+
 def day_start(d: datetime.date | str) -> Column:
     """Midnight at the start of a date, as an NTZ literal."""
     if isinstance(d, str):

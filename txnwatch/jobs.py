@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.operators import audit, detect, reports, rules, upkeep
+from txnwatch.operators import audit, detect, incidents, reports, rules, upkeep
 from txnwatch.plans.adhoc import adhoc_sql_query
 from txnwatch.plans.loading import bank_data_load, incremental_txn_load
 from txnwatch.plans.reporting import dashboard_refresh, fraud_query_report
@@ -204,6 +204,19 @@ def rule_hits_by_branch(spark: SparkSession, root: str) -> DataFrame:
     return rules.rule_hits_by_branch(rules.rule_engine_alerts(t.txns, t.accounts), t.txns, t.accounts)
 
 
+# Incidents
+
+
+def transaction_bursts(spark: SparkSession, root: str, max_minutes: int = 5) -> DataFrame:
+    """Each account's rapid successive transactions joined into whole bursts."""
+    return incidents.transaction_bursts(_t(spark, root).txns, max_minutes)
+
+
+def compromised_merchants(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Per merchant, how many of its paying accounts had a flagged transaction elsewhere soon after."""
+    return incidents.compromised_merchants(_t(spark, root).txns, days)
+
+
 # Audits
 
 

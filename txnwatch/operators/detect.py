@@ -113,7 +113,7 @@ def previous_within(
 
     The previous transaction is the one just before in (txn_date, txn_id) order. It is
     returned (``prev_txn_date``) whenever it lies less than ``horizon_seconds`` earlier;
-    otherwise ``prev_txn_date`` is NULL. Instead of one window per account (a hot
+    otherwise ``prev_txn_date`` is NULL. ``bucket`` numbers the row's time bucket. Instead of one window per account (a hot
     account would sit in a single task), rows are windowed per account and time bucket,
     and each row is also copied, as context, into the next bucket when it falls within
     the horizon of that bucket's start. Copies of the same txn_id sort next to each other
@@ -148,7 +148,12 @@ def previous_within(
         horizon_seconds * 1_000_000
     )
     return first_copies.select(
-        "account_id", "txn_id", "txn_date", *carry, F.when(recent, F.col("prev_txn_date")).alias("prev_txn_date")
+        "account_id",
+        "txn_id",
+        "txn_date",
+        *carry,
+        F.when(recent, F.col("prev_txn_date")).alias("prev_txn_date"),
+        "bucket",
     )
 
 

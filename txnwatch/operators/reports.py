@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.money import cents, mean_money, millions, percent, rupees
-from txnwatch.functions.times import trailing_start
+from txnwatch.functions.times import moment, trailing_start
 from txnwatch.operators.common import distinct_txns, top
 
 
@@ -199,18 +199,38 @@ def alerts_by_rule(al: DataFrame) -> DataFrame:
 
 
 def _alerted(tx: DataFrame, acc: DataFrame, al: DataFrame) -> DataFrame:
-    d = distinct_txns(tx, "txn_id", "account_id", "amount", "txn_type", "txn_date", "city")
+    """One row per alert on an existing transaction of an existing account.
+
+    Alerts meet the raw rows, and only the matches, a small share, are deduplicated.
+    """
+    rows = tx.select("txn_id", "account_id", "amount", "txn_type", "txn_date", "city")
     home = acc.select("account_id", "customer_name", "account_type", F.col("city").alias("home_city"))
-    return al.select("alert_id", "txn_id", "rule_triggered").join(d, "txn_id").join(home, "account_id")
+    hits = rows.join(al.select("alert_id", "txn_id", "rule_triggered"), "txn_id").join(home, "account_id")
+    return hits.repartition("txn_id").distinct()
 
 
-def recent_alerts(tx: DataFrame, acc: DataFrame, al: DataFrame, limit: int | None = 10) -> DataFrame:
+def recent_alerts(
+    tx: DataFrame, acc: DataFrame, al: DataFrame, limit: int | None = 10, first_days: int = 2
+) -> DataFrame:
     """The most recent alerted transactions with a formatted amount and an exact city check.
 
     One row per alert (a transaction with two alerts appears twice), ordered by the
     transaction time. ``city_flag`` compares the two cities exactly; both NULL is the same.
+
+    The newest transactions nearly always hold enough alerts, so only those of the last
+    ``first_days`` days are read at first, by a bound that reaches the scan. As long as they hold
+    too few, the span grows eightfold.
     """
     joined = _alerted(tx, acc, al)
+    if limit is not None:
+        oldest, newest = tx.agg(F.min("txn_date"), F.max("txn_date")).first()
+        span = datetime.timedelta(days=first_days)
+        while newest is not None and newest - span > oldest:
+            recent = _alerted(tx.where(F.col("txn_date") >= moment(newest - span)), acc, al)
+            if recent.limit(limit).count() == limit:
+                joined = recent
+                break
+            span *= 8
     ranked = top(joined, [F.desc("txn_date"), F.asc("txn_id"), F.asc("alert_id")], limit)
     return ranked.select(
         "txn_id",
