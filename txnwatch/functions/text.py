@@ -53,7 +53,11 @@ def _spell_hangul(c: Column) -> Column:
 
 def fold(c: Column) -> Column:
     """Comparison key ignoring case and accents, keeping every space."""
+    return fold_letters(_spell_hangul(c))
+
+
+def fold_letters(c: Column) -> Column:
+    """The key of ``fold`` with Korean syllables left as written, for counting characters."""
     one, several = _letters()
-    c = _spell_hangul(c)
     single = F.regexp_replace(F.translate(c, "".join(one), "".join(one.values())), r"\p{M}", "")
     return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), several.items(), single)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.operators import audit, detect, incidents, reports, rules, upkeep
+from txnwatch.operators import audit, detect, incidents, relations, reports, rules, upkeep
 from txnwatch.plans.adhoc import adhoc_sql_query
 from txnwatch.plans.loading import bank_data_load, incremental_txn_load
 from txnwatch.plans.reporting import dashboard_refresh, fraud_query_report
@@ -217,6 +217,19 @@ def compromised_merchants(spark: SparkSession, root: str, days: int = 30) -> Dat
     return incidents.compromised_merchants(_t(spark, root).txns, days)
 
 
+# Related accounts
+
+
+def same_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of accounts whose holders' names are alike, so that they may belong to one customer."""
+    return relations.same_customer_accounts(_t(spark, root).accounts)
+
+
+def linked_account_groups(spark: SparkSession, root: str, max_accounts: int = 50) -> DataFrame:
+    """Groups of accounts tied together by flagged payments at merchants that few accounts use."""
+    return relations.linked_account_groups(_t(spark, root).txns, max_accounts)
+
+
 # Audits
 
 
