@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
@@ -68,3 +69,12 @@ def test_copies_of_a_window_meet_others_once_for_each_slice():
 
 def test_no_documents(spark):
     assert remove_repeated_passages(odd_documents(spark).limit(0)).count() == 0
+
+
+def test_kept_words_of_texts_that_end_in_rare_line_breaks(spark, scratch):
+    """Made-up texts whose last word is a line break outside ASCII, or white space inside it."""
+    texts = ["a b \u0085", "a b \u2028", "\u2029 a b\u2029", " a\t\tb \r\n", "a b\x0b\x0c", "", None, " \n"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").write.parquet(f"{scratch}/documents.parquet")
+    words = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
+    want = {i: (len(w), 0, hashlib.sha256(" ".join(w).encode()).hexdigest()) for i, w in enumerate(words)}
+    assert {r[0]: tuple(r[1:]) for r in passages.passage_removal(spark, scratch).collect()} == want

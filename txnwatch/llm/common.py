@@ -9,7 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.session import work_dir
+from txnwatch.session import save
+
+__all__ = ["WORD_PATTERN", "draw_labels", "held_out", "read_table", "save", "text_slices"]
 
 #: A word is a run of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -20,16 +22,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def save(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, computed once and written to the session's shared checkpoint folder.
-
-    Later steps survive lost executors and plan with the table's real size.
-    """
-    path = work_dir(df.sparkSession, "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def held_out(doc_id: Column) -> Column:
     """Whether a document belongs to the third that models never learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))

@@ -289,5 +289,5 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of all ``documents`` without their repeated passages of 35 words or more."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     space = r"\x20\x09-\x0D"
-    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), f"^[{space}]+|[{space}]+$", ""), f"[{space}]+", " ")
+    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), rf"^[{space}]+|[{space}]+\z", ""), f"[{space}]+", " ")
     return remove_repeated_passages(docs, 35).select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

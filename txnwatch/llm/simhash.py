@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm.common import read_table, save, text_slices
-from txnwatch.llm.components import connected_components, local_roots
+from txnwatch.llm.components import local_roots
+from txnwatch.operators.graph import connected_components
 
 SEED = 42
 BUCKET_BITS = 10

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm.common import read_table, save
-from txnwatch.llm.components import connected_components, local_roots
+from txnwatch.llm.components import local_roots
+from txnwatch.operators.graph import connected_components
 
 TILE_ROWS = 4096
 BLOCK_ROWS = 1024
