@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.operators import audit, detect, incidents, relations, reports, rules, upkeep
+from txnwatch.operators import audit, cleaning, detect, history, incidents, relations, reports, rules, upkeep
 from txnwatch.plans.adhoc import adhoc_sql_query
+from txnwatch.plans.detection import fraud_detection_run
 from txnwatch.plans.loading import bank_data_load, incremental_txn_load
+from txnwatch.plans.nightly import nightly_fraud_run
 from txnwatch.plans.reporting import dashboard_refresh, fraud_query_report
 from txnwatch.session import checkpoint_root, work_dir
 from txnwatch.sources import BankTables
@@ -28,7 +30,9 @@ __all__ = [
     "bank_data_load",
     "incremental_txn_load",
     "dashboard_refresh",
+    "fraud_detection_run",
     "fraud_query_report",
+    "nightly_fraud_run",
 ]
 
 
@@ -230,6 +234,14 @@ def linked_account_groups(spark: SparkSession, root: str, max_accounts: int = 50
     return relations.linked_account_groups(_t(spark, root).txns, max_accounts)
 
 
+# Account history
+
+
+def txn_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """For every transaction, its account's history as known at that moment."""
+    return history.txn_history_features(_t(spark, root).txns)
+
+
 # Audits
 
 
@@ -265,6 +277,20 @@ def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
     return upkeep.dedupe_transactions(_t(spark, root).txns)
 
 
+def clean_transactions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The transactions that meet every declared constraint, spelt uniformly.
+
+    Written in one pass, with the rejected ones and their reason in a folder beside the clean ones.
+    """
+    t = _t(spark, root)
+    out = out_dir or work_dir(spark, "clean_transactions")
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    rows = cleaning.classify_transactions(t.txns, t.accounts).withColumn("status", status)
+    rows.write.partitionBy("status").parquet(out)
+    written = spark.read.schema(rows.schema).parquet(out)
+    return written.where("status = 'clean'").drop("reason", "status")
+
+
 def conform_txn_feed(spark: SparkSession, root: str) -> DataFrame:
     """Valid feed lines cast to the declared transaction types, flag 0."""
     return upkeep.conform_txn_feed(_t(spark, root).feed)
