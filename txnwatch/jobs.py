@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.operators import audit, cleaning, detect, history, incidents, relations, reports, rules, upkeep
+from txnwatch.operators import audit, cleaning, detect, history, incidents, percentiles, relations, reports, rules, upkeep
 from txnwatch.plans.adhoc import adhoc_sql_query
 from txnwatch.plans.detection import fraud_detection_run
 from txnwatch.plans.loading import bank_data_load, incremental_txn_load
@@ -237,6 +237,11 @@ def linked_account_groups(spark: SparkSession, root: str, max_accounts: int = 50
 # Account history
 
 
+def monthly_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated percentiles of amounts per account type, for each month and its trailing year."""
+    t = _t(spark, root)
+    return percentiles.monthly_amount_percentiles(t.txns, t.accounts)
+
 def txn_history_features(spark: SparkSession, root: str) -> DataFrame:
     """For every transaction, its account's history as known at that moment."""
     return history.txn_history_features(_t(spark, root).txns)

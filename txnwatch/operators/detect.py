@@ -252,6 +252,18 @@ def round_amounts(tx: DataFrame, unit: int | Decimal = 1000) -> DataFrame:
     return tx.select(*TXN_COLUMNS).where(is_round_amount(unit)).distinct()
 
 
+def mean_and_bound(n: Column, total: Column, squares: Column, k: float) -> tuple[Column, Column]:
+    """The mean and the mean plus ``k`` population deviations, from exact sums of amounts and of their squares."""
+    mean = (total / n).cast("double")
+    # Squares around the mean in whole cents: no two large numbers are subtracted inexactly.
+    center = F.round(total / n, 2).cast("decimal(15,2)")
+    count = n.cast("decimal(18,0)")
+    around = squares - center * (2 * total - count * center)
+    off = ((total - count * center) / count).cast("double")
+    variance = F.greatest(around.cast("double") / n - off * off, F.lit(0.0))
+    return mean, mean + F.lit(float(k)) * F.sqrt(variance)
+
+
 def running_amount_outliers(
     tx: DataFrame, k: float = 3, min_history: int = 10, bucket_seconds: int = 3600
 ) -> DataFrame:
@@ -306,19 +318,13 @@ def running_amount_outliers(
     stats = joined.select(
         "txn_id", "account_id", "amount", n.alias("prior_count"), s.alias("prior_sum"), q.alias("prior_sq")
     ).where(F.col("prior_count") >= min_history)
-    mean = (F.col("prior_sum") / F.col("prior_count")).cast("double")
-    # Squares around the mean in whole cents: no two large numbers are subtracted inexactly.
-    center = F.round(F.col("prior_sum") / F.col("prior_count"), 2).cast("decimal(15,2)")
-    count = F.col("prior_count").cast("decimal(18,0)")
-    around = F.col("prior_sq") - center * (2 * F.col("prior_sum") - count * center)
-    off = ((F.col("prior_sum") - count * center) / count).cast("double")
-    var = F.greatest(around.cast("double") / F.col("prior_count") - off * off, F.lit(0.0))
+    mean, bound = mean_and_bound(F.col("prior_count"), F.col("prior_sum"), F.col("prior_sq"), k)
     judged = stats.select(
         "txn_id",
         "account_id",
         "amount",
         "prior_count",
         mean.alias("prior_avg"),
-        (mean + F.lit(float(k)) * F.sqrt(var)).alias("prior_threshold"),
+        bound.alias("prior_threshold"),
     )
     return judged.where(F.col("amount").cast("double") > F.col("prior_threshold"))

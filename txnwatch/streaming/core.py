@@ -128,9 +128,9 @@ class EpochTable:
         epochs = self.committed(spark, before)
         return max(epochs) if epochs else None
 
-    def latest_per_key(self, spark: SparkSession, schema, keys: Sequence[str]) -> DataFrame:
-        """For an upsert log: the row from the newest epoch of every key."""
-        rows = self.read(spark, schema)
+    def latest_per_key(self, spark: SparkSession, schema, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """For an upsert log: the row from the newest epoch (below ``before`` when given) of every key."""
+        rows = self.read(spark, schema, before)
         if not keys:
             return rows.orderBy(F.desc("epoch")).limit(1).drop("epoch")
         w = Window.partitionBy(*keys).orderBy(F.desc("epoch"))
