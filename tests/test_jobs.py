@@ -142,3 +142,13 @@ def test_report_manifests_count_each_written_result(spark, root, job, scratch):
     manifest = {r[0]: r[1] for r in getattr(jobs, job)(spark, root, out_dir=f"{scratch}/out").collect()}
     assert manifest == {name: getattr(jobs, name)(spark, root).count() for name in manifest}
     assert all(spark.read.parquet(f"{scratch}/out/{name}").count() == n for name, n in manifest.items())
+
+
+def test_incremental_runs_do_not_read_loaded_rows_again(spark, root, scratch, monkeypatch):
+    loader, reads = IncrementalLoader(spark, root, f"{scratch}/a", batches_per_run=1), []
+    loaded = loader.loaded
+    monkeypatch.setattr(loader, "loaded", lambda: reads.append(1) or loaded())
+    runs = len(loader.pending_batches())
+    assert loader.run_all().count() > 0
+    # Once to settle which lines load, once for the result.
+    assert len(reads) == 2 and loader.commits().count() == runs > 1

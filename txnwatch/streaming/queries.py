@@ -493,22 +493,27 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+def feed_quarantine_stream(feed: DataFrame, accounts: DataFrame, out_dir: str):
+    """Rejected feed lines with their reason, appended to the file sink."""
+    return start(upkeep.feed_quarantine(feed, accounts), out_dir, "append")
+
+
 def txn_ingest_stream(feed: DataFrame, accounts: DataFrame, out_dir: str):
-    """Validate and type feed lines, quarantine the rejects, load each src_ref once.
+    """Type the loadable feed lines and load each src_ref once, from its first line by (batch_id, line_no).
 
-    Per epoch: rejected lines go to ``quarantine``; of the loadable lines, the first of
-    each src_ref by (batch_id, line_no) loads unless an earlier epoch loaded it.
+    The stream's state knows every src_ref loaded, so written rows are never read again. All
+    rows of a micro-batch carry its time; a src_ref whose first and last time are the same is
+    new, any other was loaded by an earlier batch.
     """
-    spark = feed.sparkSession
     clean = EpochTable(out_dir, "bank_txns")
-    quarantine = EpochTable(out_dir, "quarantine")
+    others = [c for c in INGEST_SCHEMA.fieldNames() if c != "src_ref"]
+    lines = upkeep.loadable_feed(feed, accounts).withColumn("arrived", F.current_timestamp())
+    first = lines.groupBy("src_ref").agg(
+        F.min_by(F.struct(*others), F.struct("batch_id", "line_no")).alias("line"),
+        (F.min("arrived") == F.max("arrived")).alias("is_new"),
+    )
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        quarantine.write(upkeep.feed_quarantine(batch, accounts), epoch)
-        seen = clean.read(spark, INGEST_SCHEMA, before=epoch).select("src_ref")
-        first = upkeep.first_per_source(upkeep.loadable_feed(batch, accounts)).join(seen, "src_ref", "left_anti")
-        clean.write(first.select(*INGEST_SCHEMA.fieldNames()), epoch)
-        batch.unpersist()
-
-    return start(feed, out_dir, "append", write)
+        clean.write(batch.where("is_new").select("src_ref", "line.*"), epoch)
+
+    return start(first, out_dir, "update", write)
