@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
-from txnwatch.llm.tool_calls import link_tool_calls
+from pyspark.sql import functions as F
+
+from txnwatch.llm.tool_calls import call_steps, canonical_json, link_tool_calls
 
 SCHEMAS = [("search", "query", "string", True), ("search", "limit", "integer", False), ("sum", "values", "array", True)]
 CALLS = [
@@ -49,3 +51,25 @@ def test_an_id_used_again_gets_the_next_result(spark):
     results = spark.createDataFrame([(1, 2, "a", "first"), (1, 4, "a", "second"), (1, 5, "a", "late"), (1, 6, "b", "third")], "conv_id bigint, turn int, call_id string, content string")
     rows = sorted(link_tool_calls(calls, results, spark.createDataFrame(SCHEMAS, "name string, argument string, type string, required boolean")).collect(), key=lambda r: r.turn)
     assert [(r.turn, r.call_id, r.step, r.answered, json.loads(r.message).get("result")) for r in rows] == [(1, "a", 0, True, "first"), (3, "a", 1, True, "second"), (5, "b", 2, True, "third"), (7, "a", 0, False, None)]
+
+
+def test_equal_numbers_are_written_alike(spark):
+    texts = {
+        '{"b": 1e2, "a": [100, 100.0, 1.0E+2, 10000e-2]}': '{"a":[100,100,100,100],"b":100}',
+        '{"x": 1e7, "y": "1e2 \\" 1e2", "z": -2.5e-1}': '{"x":10000000,"y":"1e2 \\" 1e2","z":-0.25}',
+        '{"x": 0e5, "y": 12e0, "é": "no. 5"}': '{"x":0,"y":12,"é":"no. 5"}',
+        "1e": None,
+        None: None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", canonical_json(F.col("text")).alias("json")).collect()
+    assert {r.text: r.json for r in rows} == texts
+
+
+def test_long_chains_forks_and_odd_ids(spark):
+    """Made-up calls: a chain of 300 with forks, ids with quotes and backslashes, a loop and what waits for it."""
+    ids = [f'q"{i}\\' for i in range(300)]
+    needs = {i: {i - 1} | ({i // 2} if i % 60 == 0 else set()) for i in range(1, 300)} | {0: set(), 300: {301}, 301: {300}, 302: {5, 301}}
+    ids += ["loop", "pool", "after"]
+    text = lambda i: json.dumps({"values": [{"$result": ids[n]} for n in sorted(needs[i])]})
+    calls = spark.createDataFrame([(1, i, ids[i], text(i)) for i in needs], "conv_id int, turn int, call_id string, arguments string")
+    assert {r.call_id: r.step for r in call_steps(calls).collect()} == {ids[i]: i for i in range(300)}

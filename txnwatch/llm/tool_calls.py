@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.llm.common import save
 
 #: An argument that stands for the result of another call: {"$result": "<call_id>"}.
-REFERENCE = r'"\$result"\s*:\s*"([^"\\]+)"'
+REFERENCE = r'"\$result"\s*:\s*("(?:[^"\\]|\\.)+")'
+#: A JSON string, a number with an exponent, or what lies between them.
+JSON_PIECE = r'"(?:[^"\\]|\\.)*"|-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]+|-?[0-9.]+|[^"0-9-]+|.'
 ID = ["conv_id", "call_id"]
 #: A conversation may use an id again in a later turn.
 KEY = [*ID, "turn"]
+#: More steps than there are calls; links of calls that wait for each other grow up to this.
+ENDLESS = 1 << 40
 #: How the type names of schemas match the types of JSON values.
 JSON_TYPES = {"string": "STRING%", "integer": "BIGINT", "number": "BIGINT|DECIMAL%|DOUBLE", "boolean": "BOOLEAN", "object": "OBJECT%", "array": "ARRAY%"}
 
@@ -35,24 +39,42 @@ def call_steps(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, turn, step``: the earliest step at which each call can run.
 
     A call without references runs at step 0, any other after the last call it refers to.
-    Calls that wait for each other, or for a call that isn't there, get no row. Takes as
-    many rounds as the longest chain of references has calls.
+    Calls that wait for each other, or for a call that isn't there, get no row.
+
+    Each call has links to what it waits for, with the number of steps between; a link to
+    nothing says at which step it can run. In every round, links to calls that have a single
+    link themselves go on to where that one leads. So they double in length, and a chain of
+    references takes a logarithmic number of rounds.
     """
     calls = calls.where("call_id IS NOT NULL").withColumn("call_id", F.col("call_id").cast("string"))
-    references = calls.select(F.struct(*KEY).alias("call"), "conv_id", "turn", F.explode(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1)).alias("call_id"))
+    named = F.transform(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1), lambda c: F.try_variant_get(F.try_parse_json(c), "$", "string"))
+    references = calls.select(F.struct(*KEY).alias("call"), "conv_id", "turn", F.explode(named).alias("call_id"))
     meant = calls_meant(calls, references, own_turn=False).select("call", F.struct("conv_id", "call_id", F.col("of").alias("turn")).alias("needs"))
     alone = calls.where(~F.coalesce(F.col("arguments").rlike(REFERENCE), F.lit(False))).select(F.struct(*KEY).alias("call"), F.lit(None).cast(meant.schema["needs"].dataType).alias("needs"))
-    needs = save(meant.unionByName(alone).distinct())
-    free = needs.groupBy("call").agg(F.count("needs").alias("n"))
-    placed = latest = save(free.where("n = 0").select("call", F.lit(0).alias("step")))
-    waiting, step = save(free.where("n > 0")), 0
-    while not latest.isEmpty() and not waiting.isEmpty():
-        step += 1
-        met = needs.join(latest.select(F.col("call").alias("needs")), "needs").groupBy("call").agg(F.count("*").alias("met"))
-        waiting = save(waiting.join(met, "call", "left").select("call", (F.col("n") - F.coalesce("met", F.lit(0))).alias("n")))
-        latest = waiting.where("n = 0").select("call", F.lit(step).alias("step"))
-        placed, waiting = placed.unionByName(latest), waiting.where("n > 0")
-    return placed.select("call.*", "step")
+    links = save(meant.distinct().withColumn("steps", F.lit(1).cast("bigint")).unionByName(alone.withColumn("steps", F.lit(0).cast("bigint"))))
+    waiting, before = links.where("needs IS NOT NULL").count(), None
+    while waiting and waiting != before:
+        single = links.groupBy(F.col("call").alias("needs")).agg(F.count("*").alias("n"), F.first("needs").alias("next"), F.first("steps").alias("more")).where("n = 1")
+        onward = links.join(single, "needs", "left").select("call", F.when(F.col("n").isNull(), F.col("needs")).otherwise(F.col("next")).alias("needs"), F.least(F.col("steps") + F.coalesce("more", F.lit(0)), F.lit(ENDLESS)).alias("steps"))
+        links = save(onward.groupBy("call", "needs").agg(F.max("steps").alias("steps")))
+        before, waiting = waiting, links.where("needs IS NOT NULL").select("call").distinct().count()
+    placed = links.groupBy("call").agg(F.max("steps").alias("step"), F.count("needs").alias("open")).where("open = 0")
+    return placed.select("call.*", F.col("step").cast("int").alias("step"))
+
+
+def canonical_json(text: Column) -> Column:
+    """JSON text with sorted keys, no white space, and equal numbers written alike; null if it is no JSON.
+
+    Numbers with an exponent are written out where that is exact.
+    """
+
+    def written_out(piece: Column) -> Column:
+        plain = F.regexp_replace(piece.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+        exact = ~piece.startswith('"') & piece.rlike("[eE]") & (plain.try_cast("double") == piece.try_cast("double"))
+        return F.when(exact, plain).otherwise(piece)
+
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(JSON_PIECE), 0), written_out)
+    return F.to_json(F.try_parse_json(F.when(text.rlike("[0-9][eE][+-]?[0-9]"), F.array_join(pieces, "")).otherwise(text)))
 
 
 def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -93,7 +115,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     calls = save(placed(calls, "name", "arguments").groupBy(*KEY).agg(F.min(F.struct("name", "arguments")).alias("it")).select(*KEY, "it.*"))
     answers = calls_meant(calls, placed(results, "content"), own_turn=True).groupBy(*ID, F.col("of").alias("turn")).agg(F.min(F.struct(F.col("turn").alias("at"), "content"))["content"].alias("content"), F.lit(True).alias("answered"))
     linked = calls.join(answers, KEY, "left").join(call_steps(calls), KEY, "left").join(argument_errors(calls, schemas), KEY, "left")
-    canonical = F.to_json(F.try_parse_json("arguments"))
+    canonical = canonical_json(F.col("arguments"))
     pair = lambda key, value: F.concat(F.lit(f'"{key}":'), value)
     quoted = lambda c: F.expr(f"substring(to_json(array({c})), 2, length(to_json(array({c}))) - 2)")
     parts = F.array(pair("arguments", canonical), pair("id", quoted("cast(call_id AS string)")), pair("name", F.when(F.col("name").isNotNull(), quoted("name"))), pair("result", F.when(F.col("content").isNotNull(), quoted("content"))))
