@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import odd_documents
-from txnwatch.llm.simhash import drop_near_duplicates, near_fingerprints, simhash_groups
+from txnwatch.llm.simhash import BUCKET_ROWS, bucket_bits, drop_near_duplicates, near_fingerprints, simhash_groups
 from txnwatch.operators.graph import connected_components
 
 
@@ -79,3 +79,9 @@ def test_one_document_of_each_group_stays(spark):
     assert len({plain_fingerprint(t, 4) for t in texts}) == len(texts)
     assert "another text with a used id" in texts and "no id here" in texts
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_buckets_stay_small_however_many_fingerprints():
+    for n in (0, 1000, 10**6, 10**9):
+        bits = bucket_bits(n, 2)
+        assert n * (1 + bits + bits * (bits - 1) // 2) / 2**bits <= BUCKET_ROWS

@@ -29,9 +29,9 @@ def cosine(a: list, b: list) -> float:
     return float(a @ b / np.linalg.norm(a) / np.linalg.norm(b))
 
 
-@pytest.mark.parametrize("tile_rows", [4096, 20])
-def test_links_equal_all_pairs(spark, tile_rows, monkeypatch):
-    monkeypatch.setattr(vectors, "TILE_ROWS", tile_rows)
+@pytest.mark.parametrize("tile", [1 << 20, 160])
+def test_links_equal_all_pairs(spark, tile, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE_COMPONENTS", tile)
     rows = odd_vectors()
     got = similar_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, node string")).collect()
     linked = lambda i, j: usable(rows[i][1]) and usable(rows[j][1]) and cosine(rows[i][1], rows[j][1]) >= 0.95
@@ -51,9 +51,9 @@ def test_quantised_products_lose_no_pair(monkeypatch):
         assert got == {(i, j) for i in range(300) for j in range(i + 1, 300) if unit[i] @ unit[j] >= threshold}
 
 
-@pytest.mark.parametrize("sizes", [(16_384, 512, 128), (30, 4, 5)])
+@pytest.mark.parametrize("sizes", [(16_384, 16 << 20, 128), (30, 200, 5)])
 def test_search_equals_full_scan(spark, sizes, monkeypatch):
-    for name, value in zip(("SHARD_ROWS", "QUERY_BATCH", "BLOCK_ROWS"), sizes, strict=True):
+    for name, value in zip(("SHARD_ROWS", "QUERY_BYTES", "BLOCK_ROWS"), sizes, strict=True):
         monkeypatch.setattr(search, name, value)
     rng = np.random.default_rng(2)
     rows = [(i, rng.integers(-4, 5, 6).tolist()) for i in range(150)] + [(150, [2**30] * 6), (151, [5]), (152, []), (153, None), (None, [9] * 6)]

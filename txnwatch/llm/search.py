@@ -11,7 +11,8 @@ from txnwatch.llm.common import read_table, save
 from txnwatch.llm.vectors import finite
 
 SHARD_ROWS = 16_384
-QUERY_BATCH = 512
+#: Bytes of query weights that a task searches for. Every item is sent once for each such batch.
+QUERY_BYTES = 16 << 20
 BLOCK_ROWS = 128
 
 
@@ -64,7 +65,8 @@ def top_k(queries: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     size = F.transform("weights", F.abs)
     items = items.withColumn("strongest", F.array_position(size, F.array_max(size)) * F.signum(F.element_at("weights", F.greatest(F.lit(1), F.array_position(size, F.array_max(size))).cast("int"))))
     shards = max(1, -(-items.count() // SHARD_ROWS))
-    batches = max(1, -(-queries.count() // QUERY_BATCH))
+    asked_bytes = queries.agg(F.coalesce(F.count("*") * F.max(F.size("weights")) * 8, F.lit(0))).first()[0]
+    batches = max(1, -(-asked_bytes // QUERY_BYTES))
     items = save(items.where(F.size("weights") > 0).repartitionByRange(shards, "strongest", "id").withColumn("shard", F.spark_partition_id()))
 
     def search(questions: pa.Table, table: pa.Table) -> pa.Table:

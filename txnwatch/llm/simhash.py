@@ -17,7 +17,8 @@ from txnwatch.llm.components import local_roots
 from txnwatch.operators.graph import connected_components
 
 SEED = 42
-BUCKET_BITS = 10
+#: Fingerprints, with their variants, that a bucket gets on average at most.
+BUCKET_ROWS = 1 << 14
 CHUNK = 1 << 16
 MAX_VARIANTS = 1 << 22
 
@@ -93,6 +94,11 @@ def _collisions(prints: np.ndarray, left: np.ndarray, at: np.ndarray, bits: int)
     yield np.divmod(np.unique((center * span + owner)[center != owner]), span)
 
 
+def bucket_bits(n: int, half: int) -> int:
+    """The leading bits that name a bucket, such that ``n`` fingerprints and their variants leave buckets small."""
+    return next((bits for bits in range(4, 32) if n * len(_flips(bits, half)) <= BUCKET_ROWS << bits), 32)
+
+
 def near_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Pairs ``a, b`` that join all distinct fingerprints linked by ``max_bits`` differing bits or fewer.
 
@@ -102,7 +108,9 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     ``max_bits`` of all others there, so no group needs its pairs spelled out. A bucket
     returns one pair for each fingerprint at most, by which its components hold together.
     """
-    half, low_bits = (max_bits + 1) // 2, 64 - BUCKET_BITS
+    half = (max_bits + 1) // 2
+    high_bits = bucket_bits(prints.count(), half)
+    low_bits = 64 - high_bits
 
     def run(table: pa.Table) -> pa.Table:
         key, prints = (table.column(i).to_numpy().view(np.uint64) for i in (0, 1))
@@ -114,7 +122,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         joined = np.flatnonzero(root != np.arange(len(prints)))
         return pa.table({"a": prints[root[joined]].view(np.int64), "b": prints[joined].view(np.int64)})
 
-    flips = F.explode(F.array(*(F.lit(int(x)).cast("bigint") for x in _flips(BUCKET_BITS, half))))
+    flips = F.explode(F.array(*(F.lit(int(x)).cast("bigint") for x in _flips(high_bits, half))))
     bucket = F.shiftrightunsigned("fingerprint", low_bits).bitwiseXOR(F.col("flip"))
     return prints.select(flips.alias("flip"), "fingerprint").select(bucket.alias("bucket"), "fingerprint").groupBy("bucket").applyInArrow(run, "a bigint, b bigint")
 

@@ -13,7 +13,8 @@ from txnwatch.llm.common import read_table, save
 from txnwatch.llm.components import local_roots
 from txnwatch.operators.graph import connected_components
 
-TILE_ROWS = 4096
+#: Vector components in a tile. Every vector is sent once for each tile, so tiles are as large as tasks can hold.
+TILE_COMPONENTS = 1 << 20
 BLOCK_ROWS = 1024
 EXACT_PAIRS = 1 << 16
 
@@ -81,12 +82,14 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     two tiles. It returns counts and one pair per vector that hold its components together,
     so large groups never spell out their pairs.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    # Single precision travels as it is, at half the size.
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
     usable = finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     usable = F.coalesce(usable, F.lit(False))
     distinct = rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = save(distinct.select(F.monotonically_increasing_id().alias("node"), "*"))
-    tiles = -(-distinct.count() // TILE_ROWS)
+    tiles = -(-distinct.agg(F.coalesce(F.count("*") * F.max(F.size("embedding")), F.lit(0))).first()[0] // TILE_COMPONENTS)
 
     def compare(table: pa.Table) -> pa.Table:
         node, copies, tile = (table.column(c).to_numpy() for c in ("node", "copies", "tile"))
