@@ -55,7 +55,9 @@ def call_steps(calls: DataFrame) -> DataFrame:
     waiting, before = links.where("needs IS NOT NULL").count(), None
     while waiting and waiting != before:
         single = links.groupBy(F.col("call").alias("needs")).agg(F.count("*").alias("n"), F.first("needs").alias("next"), F.first("steps").alias("more")).where("n = 1")
-        onward = links.join(single, "needs", "left").select("call", F.when(F.col("n").isNull(), F.col("needs")).otherwise(F.col("next")).alias("needs"), F.least(F.col("steps") + F.coalesce("more", F.lit(0)), F.lit(ENDLESS)).alias("steps"))
+        # Links to nothing lead nowhere else; joined, they would all meet in one task.
+        onward = links.where("needs IS NOT NULL").join(single, "needs", "left").select("call", F.when(F.col("n").isNull(), F.col("needs")).otherwise(F.col("next")).alias("needs"), F.least(F.col("steps") + F.coalesce("more", F.lit(0)), F.lit(ENDLESS)).alias("steps"))
+        onward = onward.unionByName(links.where("needs IS NULL"))
         links = save(onward.groupBy("call", "needs").agg(F.max("steps").alias("steps")))
         before, waiting = waiting, links.where("needs IS NOT NULL").select("call").distinct().count()
     placed = links.groupBy("call").agg(F.max("steps").alias("step"), F.count("needs").alias("open")).where("open = 0")
