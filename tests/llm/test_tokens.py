@@ -47,3 +47,16 @@ def test_documents_survive_the_round_trip(spark):
     rows = decode_tokens(encoded, vocabulary).collect()
     assert len(rows) == docs.count() and all(r.text == (r.row["row"]["text"] or "") for r in rows)
     assert encode_texts(docs.limit(0), vocabulary).count() == 0
+
+
+def test_long_words_take_one_pass(library, automaton):
+    # Made-up words without any space, as in scripts that write none or in binary data.
+    for word in ["=" * 20_000, "語り" * 5_000, "".join(random.Random(5).choices("abcdefgh", k=20_000))]:
+        assert ids(automaton.encode(word)) == library.encode(word, add_special_tokens=False).ids
+    assert not any(len(word) >= 64 for word in automaton.words)
+
+
+def test_merges_out_of_order_are_refused(automaton):
+    merges = [(0, 1, 2), (2, 0, 3)]
+    with pytest.raises(ValueError, match="order"):
+        automaton._compile(merges[::-1])

@@ -6,6 +6,7 @@ import json
 import os
 import sys
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,8 +20,8 @@ from txnwatch.llm.common import read_table, text_slices
 
 #: The split of texts into words that byte-level BPE vocabularies are made for.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 1 << 18
-CACHED_ARCS = 1 << 20
+#: Words whose tokens are remembered between texts, and the length from which on they aren't.
+CACHED_WORDS, LONG_WORD = 1 << 18, 64
 
 
 def _byte_letters() -> dict[str, int]:
@@ -36,9 +37,13 @@ class TokenAutomaton:
     It starts with single bytes, any of which may follow any other. Each merge adds a gadget
     to what the merges before it built: a state for the merged token, which is entered like
     its left part and left like its right part, while the right part may no longer follow
-    the left one. States are tokens, so an arc's end is its label. The full table would hold
-    billions of arcs; gadgets are kept instead, and arcs are worked out from them as words
-    ask for them.
+    the left one. States are tokens, so an arc's end is its label.
+
+    The gadgets are compiled into a transition table. States are numbered so that a token
+    stands right before those built on it as their right part, labels so that it stands before
+    those built on it as their left part. The arcs that a merge takes away, with all that later
+    merges would have copied from them, are then one block of the table. A state's row lists
+    the runs of labels that it has no arc for.
     """
 
     def __init__(self, vocabulary: str):
@@ -48,84 +53,85 @@ class TokenAutomaton:
         to_bytes = lambda token: bytes(letters[c] for c in token)
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.labels = {i: to_bytes(t) for t, i in ids.items() if t not in self.special}
-        self.ids = {label: i for i, label in self.labels.items()}
+        #: The token that some bytes are, or -1 if they only begin one.
+        self.tokens = {label[:n]: -1 for label in self.labels.values() for n in range(1, len(label))}
+        self.tokens |= {label: i for i, label in self.labels.items()}
+        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in file["model"]["merges"])
+        self._compile([(ids[left], ids[right], ids[left + right]) for left, right in merges])
         self.labels |= {i: t.encode() for t, i in self.special.items()}
-        self.longest = max(map(len, self.ids))
-        self.left, self.right, self.born = ([0] * (max(self.labels) + 1) for _ in range(3))
-        self.merged: dict[int, int] = {}
-        for time, merge in enumerate(file["model"]["merges"], 1):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self._add_gadget(ids[left], ids[right], ids[left + right], time)
-        self.arcs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
-    def _add_gadget(self, left: int, right: int, token: int, time: int) -> None:
-        if self.born[token] or max(self.born[left], self.born[right]) >= time:
-            raise ValueError("merges must come in the order in which they build new tokens")
-        self.left[token], self.right[token], self.born[token] = left, right, time
-        self.merged[left << 32 | right] = time
-
-    def _may_follow(self, a: int, b: int) -> bool:
-        """Whether the automaton has an arc labelled ``b`` out of state ``a``.
+    def _compile(self, merges: list[tuple[int, int, int]]) -> None:
+        """Number the states and labels, and list the lost runs of labels of each state.
 
-        Undoes the gadgets that built the two tokens, latest first. What stood side by side
-        before a gadget must not have been merged until then. Of equal tokens in a row the
-        first two merge, so a token may not be followed by a double of itself.
+        Goes from the last merge to the first, so what has been built on a token so far is
+        what later merges build on it, and that stands right behind it.
         """
-        merged, born = self.merged, self.born
-        before, undone_left = 1 << 62, 0
-        while merged.get(a << 32 | b, before) >= before:
-            if not born[a] and not born[b]:
-                return True
-            if born[a] >= born[b]:
-                before = undone_left = born[a]
-                a = self.right[a]
-            else:
-                before = born[b] + (born[b] != undone_left)
-                b = self.left[b]
-        return False
-
-    def _work_out_arc(self, a: int, b: int) -> bool:
-        if len(self.arcs) >= CACHED_ARCS:
-            self.arcs.clear()
-        arc = self.arcs[a << 32 | b] = self._may_follow(a, b)
-        return arc
+        size = max(self.labels) + 1
+        states, labels = [1] * size, [1] * size
+        blocks, behind, built = [], [], set()
+        for left, right, token in reversed(merges):
+            if not built.isdisjoint((left, right, token)):
+                raise ValueError("merges must come in the order in which they build new tokens")
+            built.add(token)
+            behind.append((token, right, states[right], left, labels[left]))
+            lost_states = states[left]
+            labels[left] += labels[token]
+            # Of equal tokens in a row the first two merge, so none is followed by its own double.
+            blocks.append((left, lost_states, right, labels[right]))
+            states[right] += states[token]
+        state, label = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        single = [i for i in range(size) if i not in built]
+        for number, sizes in ((state, states), (label, labels)):
+            number[single] = np.cumsum([0, *(sizes[i] for i in single[:-1])])
+        for token, right, after_right, left, after_left in reversed(behind):
+            state[token], label[token] = state[right] + after_right, label[left] + after_left
+        left, height, right, width = np.array(blocks, np.int64).reshape(-1, 4).T
+        block = np.repeat(np.arange(len(height)), height)
+        row = state[left][block] + np.arange(len(block)) - (np.cumsum(height) - height)[block]
+        order = np.lexsort((label[right][block], row))
+        row, start = row[order], label[right][block][order]
+        end = np.maximum.accumulate(row * size + start + width[block][order]) - row * size
+        self.label = label.tolist()
+        #: Where the lost runs of each state begin and end.
+        self.rows = list(zip(np.searchsorted(row, state).tolist(), np.searchsorted(row, state, "right").tolist(), strict=True))
+        self.lost_from, self.lost_to = array("i", start.astype(np.int32).tobytes()), array("i", end.astype(np.int32).tobytes())
 
     def _encode_word(self, word: str) -> bytes:
         """The labels of the only path that spells the word.
 
-        Each start of the word has one path too, so one state for each position is enough.
-        States are worked out from the end of the word, only where a token may begin.
+        Each start of the word has one path too, so one pass over the word finds the state
+        after each of its bytes.
         """
         data = word.encode()
-        n, ids, arcs = len(data), self.ids, self.arcs
-        if data in ids:
-            return ids[data].to_bytes(4, "little")
-        state, came_from = [-1] * (n + 1), [0] * min(n + 1, self.longest)
-        came_from.extend(range(n + 1 - len(came_from)))
-        open_ends = [n]
-        while open_ends:
-            end = open_ends[-1]
-            for start in range(came_from[end], end):
-                token = ids.get(data[start:end])
+        n, tokens, rows, labels, lost_from, lost_to = len(data), self.tokens, self.rows, self.label, self.lost_from, self.lost_to
+        whole = tokens.get(data, -1)
+        if whole >= 0:
+            return whole.to_bytes(4, "little")
+        reached, came_from = [-1] * (n + 1), [0] * (n + 1)
+        first = last = 0
+        unreached = 1
+        for at in range(n):
+            if at:
+                first, last = rows[reached[at]]
+            for end in range(unreached, n + 1):
+                token = tokens.get(data[at:end])
                 if token is None:
+                    break
+                if token < 0 or reached[end] >= 0:
                     continue
-                if start:
-                    before = state[start]
-                    if before < 0:
-                        came_from[end] = start
-                        open_ends.append(start)
-                        break
-                    arc = arcs.get(before << 32 | token)
-                    if not (self._work_out_arc(before, token) if arc is None else arc):
-                        continue
-                state[end], came_from[end] = token, start
-                open_ends.pop()
+                label = labels[token]
+                run = bisect_right(lost_from, label, first, last) - 1
+                if run < first or label >= lost_to[run]:
+                    reached[end], came_from[end] = token, at
+            while unreached <= n and reached[unreached] >= 0:
+                unreached += 1
+            if unreached > n:
                 break
         path = array("I")
         while n:
-            path.append(state[n])
+            path.append(reached[n])
             n = came_from[n]
         path.reverse()
         if sys.byteorder == "big":
@@ -139,15 +145,15 @@ class TokenAutomaton:
             if part in self.special:
                 out.append(self.special[part].to_bytes(4, "little"))
                 continue
-            for word in WORDS.findall(part):
-                ids = known.get(word)
-                if ids is None:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    ids = self._encode_word(word)
-                    if len(word) < 64:
-                        known[word] = ids
-                out.append(ids)
+            words = WORDS.findall(part)
+            new = set(words).difference(known)
+            known.update((word, self._encode_word(word)) for word in new)
+            out.extend(map(known.__getitem__, words))
+            for word in new:
+                if len(word) >= LONG_WORD:
+                    del known[word]
+            if len(known) > CACHED_WORDS:
+                known.clear()
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
