@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import odd_documents
 from txnwatch.llm import passages
@@ -78,3 +79,23 @@ def test_kept_words_of_texts_that_end_in_rare_line_breaks(spark, scratch):
     words = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
     want = {i: (len(w), 0, hashlib.sha256(" ".join(w).encode()).hexdigest()) for i, w in enumerate(words)}
     assert {r[0]: tuple(r[1:]) for r in passages.passage_removal(spark, scratch).collect()} == want
+
+
+def test_a_passage_that_most_documents_share_is_spread(spark):
+    """Made-up texts with one passage in common: joins on its minimiser are split, so no task gets all of its rows."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    settings |= {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    passage = F.concat_ws(" ", *(F.lit(f"w{i}") for i in range(40)))
+    own = F.concat_ws(" ", *(F.concat(F.lit(f"x{i}y"), F.col("doc_id")) for i in range(12)))
+    docs = spark.range(6000, numPartitions=16).withColumnRenamed("id", "doc_id").select("doc_id", F.concat_ws(" ", own, passage, F.reverse(own)).alias("text"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        removed = remove_repeated_passages(docs).select("n_removed")
+        assert {r.n_removed for r in removed.collect()} == {40}
+        plan = removed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert "SortMergeJoin(skew=true) [minimiser" in plan

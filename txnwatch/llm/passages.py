@@ -242,15 +242,16 @@ def repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     can use the same shuffle.
     """
     runs = docs.select(*KEY, "text").mapInArrow(_find_runs(window), "id bigint, version bigint, start int, n int, minimiser bigint, places int, piece bigint")
-    shared = runs.groupBy("minimiser").agg(F.count("*").alias("runs"), F.sum("places").alias("places"), F.sum("n").alias("words")).where("places > 1")
+    # Grouped by structs, since rows grouped by plain columns stay where they are for the next step, and Spark then can't split a common minimiser.
+    counts = runs.groupBy(F.struct("minimiser").alias("key")).agg(F.count("*").alias("runs"), F.sum("places").alias("places"), F.sum("n").alias("words"))
     common = (F.col("runs") > COMMON) | (F.col("words") > 2 * COMMON * window)
-    live = runs.drop("places").join(shared.select("minimiser", common.alias("common")), "minimiser")
-    first = live.groupBy("minimiser", "piece").agg(F.min(F.struct(*KEY, "start", "n", "common")).alias("at"), (F.count("*") > 1).alias("often"))
-    packed = first.groupBy("at.id", "at.version").agg(F.collect_list(F.struct("minimiser", "piece", "at.start", "at.n", "at.common", "often")).alias("runs"))
+    shared = runs.drop("places").join(counts.where("places > 1").select("key.minimiser", common.alias("common")), "minimiser")
+    first = shared.groupBy(F.struct("minimiser", "piece").alias("key")).agg(F.min(F.struct(*KEY, "start", "n", "common")).alias("at"), (F.count("*") > 1).alias("often"))
+    packed = first.groupBy("at.id", "at.version").agg(F.collect_list(F.struct("key.minimiser", "key.piece", "at.start", "at.n", "at.common", "often")).alias("runs"))
     strings = docs.join(packed, KEY).select("text", "runs", "row").mapInArrow(_pack_runs(window), "bucket bigint, check bigint, minimiser bigint, piece bigint, offset int, often boolean, words binary")
     sorted_strings = strings.repartition("bucket").sortWithinPartitions(F.col("words").isNull(), "bucket", "check")
     repeats = sorted_strings.mapInArrow(_compare(window), "minimiser bigint, piece bigint, offset int, covers int")
-    places = live.select(*KEY, "start", "minimiser", "piece").join(repeats, ["minimiser", "piece"])
+    places = runs.select(*KEY, "start", "minimiser", "piece").join(repeats, ["minimiser", "piece"])
     return places.groupBy(*KEY).agg(F.collect_set(F.struct((F.col("start") + F.col("offset")).alias("start"), F.col("covers").alias("n"))).alias("spans"))
 
 
