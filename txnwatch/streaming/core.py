@@ -124,6 +124,10 @@ class EpochTable:
             return spark.createDataFrame([], full).drop("attempt")
         return spark.read.schema(full).option("basePath", self.path).parquet(*paths).drop("attempt")
 
+    def read_epoch(self, spark: SparkSession, schema, epoch: int) -> DataFrame:
+        """The rows of one complete epoch."""
+        return spark.read.schema(schema).parquet(self.committed(spark, epoch + 1)[epoch])
+
     def latest_epoch(self, spark: SparkSession, before: int) -> int | None:
         epochs = self.committed(spark, before)
         return max(epochs) if epochs else None

@@ -6,6 +6,7 @@ function drains the available input into ``out_dir`` and returns the final table
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -337,18 +338,51 @@ MATCH_SCHEMA = T.StructType(
 )
 
 
-def alert_matches(alerts: DataFrame, txns: DataFrame) -> DataFrame:
-    """A stream of (alert, its transaction) pairs, whichever of the two arrives first.
+ARRIVAL_SCHEMA = T.StructType([*MATCH_SCHEMA.fields, T.StructField("is_alert", T.BooleanType())])
+FOUND_SCHEMA = T.StructType([*MATCH_SCHEMA.fields, T.StructField("is_found", T.BooleanType())])
 
-    A stream-stream inner join on txn_id without a time limit: an alert may come any time
-    after or before its transaction, so both sides stay in the state store. Repeated
-    transaction rows are dropped before the join.
+
+def alert_matches_stream(alerts: DataFrame, txns: DataFrame, out_dir: str, write: Callable[[DataFrame, int], None]):
+    """Call ``write`` per epoch with new (alert, its transaction) pairs, whichever of the two arrives first.
+
+    An alert may come any time before or after its transaction. All rows that arrive are kept
+    as a table, and alerts without a transaction are carried from epoch to epoch; neither fills
+    the memory of the state store. An epoch looks for the transactions of its own alerts in all
+    rows so far, within their range of ids, and for those of carried alerts in its own rows. An
+    alert that has found its transaction is not looked up again, so repeated rows add nothing.
     """
-    t = drop_repeats(with_event_time(txns, "txn_date", None), "txn_id").select(
-        "txn_id", "account_id", "amount", "txn_type", epoch_micros(F.col("txn_date")).alias("txn_micros"), "city"
+    spark = alerts.sparkSession
+    arrivals, looked_up = EpochTable(out_dir, "arrivals"), EpochTable(out_dir, "alerts")
+    of_alert = ["alert_id", "txn_id", "rule_triggered"]
+    of_txn = [c for c in MATCH_SCHEMA.fieldNames() if c not in of_alert]
+
+    def match(batch: DataFrame, epoch: int) -> None:
+        arrivals.write(batch, epoch, partition_by=("is_alert",))
+        rows = arrivals.read(spark, ARRIVAL_SCHEMA, before=epoch + 1)
+        new = rows.where(F.col("is_alert") & (F.col("epoch") == epoch)).select(*of_alert)
+        low, high = new.agg(F.min("txn_id"), F.max("txn_id")).first()
+        wanted = F.col("epoch") == epoch
+        if low is not None:
+            wanted = wanted | F.col("txn_id").between(low, high)
+        found = rows.where(~F.col("is_alert") & wanted).select("txn_id", *of_txn)
+
+        prev = looked_up.latest_epoch(spark, epoch)
+        if prev is not None:
+            carried = looked_up.read_epoch(spark, FOUND_SCHEMA, prev).where(~F.col("is_found"))
+            new = new.unionByName(carried.select(*of_alert))
+        # Few transactions have an alert: only these are checked for repeated rows.
+        found = found.join(new.select("txn_id"), "txn_id", "left_semi").dropDuplicates(["txn_id", "txn_micros"])
+        pairs = new.join(found.withColumn("is_found", F.lit(True)), "txn_id", "left")
+        pairs = pairs.withColumn("is_found", F.coalesce("is_found", F.lit(False)))
+        looked_up.write(pairs.select(*FOUND_SCHEMA.fieldNames()), epoch, partition_by=("is_found",))
+        write(looked_up.read_epoch(spark, FOUND_SCHEMA, epoch).where("is_found").select(*MATCH_SCHEMA.fieldNames()), epoch)
+
+    t = txns.select(
+        "txn_id", "account_id", "amount", "txn_type", epoch_micros(F.col("txn_date")).alias("txn_micros"), "city", F.lit(False).alias("is_alert")
     )
-    a = alerts.select(F.col("txn_id").alias("a_txn_id"), "alert_id", "rule_triggered")
-    return a.join(t, F.col("a_txn_id") == F.col("txn_id"), "inner").select(*MATCH_SCHEMA.fieldNames())
+    a = alerts.select(*of_alert, F.lit(True).alias("is_alert"))
+    both = a.unionByName(t, allowMissingColumns=True).select(*ARRIVAL_SCHEMA.fieldNames())
+    return start(both, out_dir, "append", match)
 
 
 SUMMARY_SCHEMA = T.StructType(
@@ -389,7 +423,7 @@ def alert_summary_stream(alerts: DataFrame, txns: DataFrame, accounts: DataFrame
             epoch,
         )
 
-    return start(alert_matches(alerts, txns), out_dir, "append", write)
+    return alert_matches_stream(alerts, txns, out_dir, write)
 
 
 RECENT_SCHEMA = T.StructType(
@@ -422,7 +456,7 @@ def recent_alerts_stream(alerts: DataFrame, txns: DataFrame, accounts: DataFrame
             cand = cand.unionByName(table.read(spark, RECENT_SCHEMA).where(F.col("epoch") == prev).drop("epoch"))
         table.write(cand.orderBy(*order).limit(limit), epoch)
 
-    return start(alert_matches(alerts, txns), out_dir, "append", write)
+    return alert_matches_stream(alerts, txns, out_dir, write)
 
 
 # Writers of new rows: alerts for flagged transactions, and the typed feed.
