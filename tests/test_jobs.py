@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import math
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -152,3 +154,29 @@ def test_incremental_runs_do_not_read_loaded_rows_again(spark, root, scratch, mo
     assert loader.run_all().count() > 0
     # Once to settle which lines load, once for the result.
     assert len(reads) == 2 and loader.commits().count() == runs > 1
+
+
+def test_incremental_load_commits_many_runs_together_and_goes_on_after_a_stop(spark, scratch, monkeypatch):
+    # Made-up feed: 20 batches of one line each; batch 5 holds a bad amount only, batch 9 repeats a record of batch 1.
+    t0, root = datetime.datetime(2024, 6, 1, 9), f"{scratch}/tables"
+    line = lambda b: (b, 1, "R1" if b == 9 else f"R{b}", t0, 7, t0, "bad" if b == 5 else "10.00", "ATM", None, None)
+    account = (7, "Made-up Holder", "Savings", "B", "Pune", datetime.date(2020, 1, 1), Decimal("1.00"))
+    for name, rows in {"txn_landing": [line(b) for b in range(1, 21)], "bank_accounts": [account], "bank_txns": [], "fraud_alerts": [], "fraud_rules": []}.items():
+        spark.createDataFrame(rows, S.SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+    loader, commits = IncrementalLoader(spark, root, f"{scratch}/a", batches_per_run=1), []
+    commit = loader.commit_run
+
+    def stopping(*args):
+        commits.append(args)
+        if len(commits) == 3:
+            raise RuntimeError("stopped")
+        commit(*args)
+
+    monkeypatch.setattr(loader, "commit_run", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        loader.run_all()
+    assert 0 < loader.loaded().count() < 18
+    got = {r.src_ref: (r.batch_id, r.load_run) for r in loader.run_all().collect()}
+    assert got == {f"R{b}": (b, b) for b in range(1, 21) if b not in (5, 9)}
+    assert len(commits) <= 3 + 8 and loader.commits().count() == 20
+    assert loader.loaded().select("txn_id").distinct().count() == 18
