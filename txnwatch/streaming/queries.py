@@ -357,7 +357,8 @@ def alert_matches_stream(alerts: DataFrame, txns: DataFrame, out_dir: str, write
     of_txn = [c for c in MATCH_SCHEMA.fieldNames() if c not in of_alert]
 
     def match(batch: DataFrame, epoch: int) -> None:
-        arrivals.write(batch, epoch, partition_by=("is_alert",))
+        # Alerts and transactions come in files of their own already: parting them here would sort every row.
+        arrivals.write(batch, epoch)
         rows = arrivals.read(spark, ARRIVAL_SCHEMA, before=epoch + 1)
         new = rows.where(F.col("is_alert") & (F.col("epoch") == epoch)).select(*of_alert)
         low, high = new.agg(F.min("txn_id"), F.max("txn_id")).first()
