@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrameWriter
+
 from tests.conftest import tables_dir
 from tests.test_edge_cases import accounts, txns
 from txnwatch import jobs
@@ -39,3 +41,11 @@ def test_every_transaction_is_in_one_table_and_cleaning_is_stable(spark, scratch
     again = classify_transactions(clean, t.accounts)
     assert again.where("reason IS NOT NULL").isEmpty()
     assert again.drop("reason").exceptAll(clean).isEmpty()
+
+
+def test_clean_and_rejected_rows_are_written_without_sorting_them(spark, scratch, monkeypatch):
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(key)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **kw: (seen.append(int(spark.conf.get(key))), write(self, *a, **kw)))
+    jobs.clean_transactions(spark, tables_dir("odd"), f"{scratch}/out")
+    assert seen[0] >= 2 and spark.conf.get(key) == before

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnwatch.session import STATE_STORE_CONF
+from txnwatch.session import STATE_STORE_CONF, settings
 
 # How late a row may arrive, relative to the latest event time seen, and still count.
 # None sets no limit: every row counts, and the state of seen keys stays on disk.
@@ -45,22 +44,6 @@ def drain(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started meanwhile keep their state on disk; the session's own settings come back after.
-
-    Streams know every key they have seen, which Spark's default store would hold in memory.
-    """
-    before = {key: spark.conf.get(key, None) for key in STATE_STORE_CONF}
-    try:
-        for key, value in STATE_STORE_CONF.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def start(
     df: DataFrame,
     out_dir: str,
@@ -76,7 +59,8 @@ def start(
     w = df.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/_checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     w = w.format("parquet").option("path", f"{out_dir}/data") if batch_writer is None else w.foreachBatch(batch_writer)
-    with _state_on_disk(df.sparkSession):
+    # Streams know every key they have seen, which Spark's default store would hold in memory.
+    with settings(df.sparkSession, STATE_STORE_CONF):
         return w.start()
 
 
