@@ -180,3 +180,18 @@ def test_incremental_load_commits_many_runs_together_and_goes_on_after_a_stop(sp
     assert got == {f"R{b}": (b, b) for b in range(1, 21) if b not in (5, 9)}
     assert len(commits) <= 3 + 8 and loader.commits().count() == 20
     assert loader.loaded().select("txn_id").distinct().count() == 18
+
+
+def test_flag_model_keeps_only_the_columns_it_reads(spark, monkeypatch):
+    from txnwatch.operators import model
+
+    class Fitted(Exception):
+        pass
+
+    def fit(tx, acc, rows):
+        assert rows.columns == ["txn_id", "label", *model.FEATURES]
+        raise Fitted
+
+    monkeypatch.setattr(model, "train_flag_model", fit)
+    with pytest.raises(Fitted):
+        jobs.flag_classifier(spark, tables_dir("odd"))
