@@ -8,13 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` to as many partitions as the session has for shuffles.
+
+    Spark would merge partitions whose number isn't given until they are large, and then
+    sorting or deduplicating one takes much memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def distinct_txns(tx: DataFrame, *columns: str) -> DataFrame:
     """One row per txn_id, projected to ``columns`` (all when none are given).
 
     Rows with the same txn_id are exact copies, so any copy may stand for the
-    transaction. Spark places the shuffle only where the input is not already
-    partitioned suitably, so a deduplicated, txn_id-partitioned table costs nothing
-    here. Fixed-width projections dedupe on txn_id (a hash aggregate whose txn_id
+    transaction. Rows are dealt by txn_id before they are deduplicated: few are copies, so
+    a table of those that a scan has seen would fill memory and save no shuffling. Fixed-width projections dedupe on txn_id (a hash aggregate whose txn_id
     partitioning later joins on txn_id reuse); projections with text columns use a
     distinct over all projected columns, which also stays a hash aggregate. Both
     partitionings include txn_id, so they are uniform even when one account holds a
@@ -23,7 +31,7 @@ def distinct_txns(tx: DataFrame, *columns: str) -> DataFrame:
     cols = list(columns) if columns else tx.columns
     if "txn_id" not in cols:
         cols = ["txn_id", *cols]
-    projected = tx.select(*cols)
+    projected = deal(tx.select(*cols), "txn_id")
     if any(isinstance(f.dataType, (T.StringType, T.BinaryType)) for f in projected.schema.fields):
         return projected.distinct()
     return projected.dropDuplicates(["txn_id"])

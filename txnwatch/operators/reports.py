@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions.money import cents, mean_money, millions, percent, rupees
 from txnwatch.functions.times import moment, trailing_start
-from txnwatch.operators.common import distinct_txns, top
+from txnwatch.operators.common import deal, distinct_txns, top
 
 
 def per_account_totals(tx: DataFrame) -> DataFrame:
@@ -206,7 +206,7 @@ def _alerted(tx: DataFrame, acc: DataFrame, al: DataFrame) -> DataFrame:
     rows = tx.select("txn_id", "account_id", "amount", "txn_type", "txn_date", "city")
     home = acc.select("account_id", "customer_name", "account_type", F.col("city").alias("home_city"))
     hits = rows.join(al.select("alert_id", "txn_id", "rule_triggered"), "txn_id").join(home, "account_id")
-    return hits.repartition("txn_id").distinct()
+    return deal(hits, "txn_id").distinct()
 
 
 def recent_alerts(
