@@ -7,7 +7,10 @@ import datetime
 import pytest
 
 from txnwatch import schema as S
-from txnwatch.operators import audit
+from txnwatch.operators import audit, detect
+from txnwatch.session import settings
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 
 def _plan(df) -> list[str]:
@@ -32,3 +35,12 @@ def test_copies_are_dropped_after_the_shuffle(tables):
     dealt = [i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line]
     assert len(dealt) == 1 and aggregates and max(aggregates) < dealt[0]
     assert [(r.alert_id, r.delay_seconds) for r in late.collect()] == [(0, 0)]
+
+
+def test_city_mismatch_sorts_no_transactions(spark, tables):
+    txns, accounts, _ = tables
+    with settings(spark, NO_BROADCAST):
+        found = detect.city_mismatch(txns, accounts, limit=None)
+        plan = "\n".join(_plan(found))
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.txn_id for r in found.collect()) == [1, 3, 5, 7, 9, 11]

@@ -57,5 +57,13 @@ def splittable(accounts: DataFrame, *columns: str) -> DataFrame:
     return accounts.repartition("account_id", *columns)
 
 
+def per_account(accounts: DataFrame) -> DataFrame:
+    """Account-sized rows for a join on account_id that keeps these in memory, and not the transactions.
+
+    Sorting both sides instead would take memory for all transactions of the largest account.
+    """
+    return accounts.hint("shuffle_hash")
+
+
 def account_names(acc: DataFrame) -> DataFrame:
     return acc.select("account_id", "customer_name")
