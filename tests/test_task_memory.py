@@ -9,6 +9,8 @@ import pytest
 from txnwatch import schema as S
 from txnwatch.operators import audit, detect
 from txnwatch.session import settings
+from txnwatch.streaming import queries as Q
+from txnwatch.streaming.core import drain
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
@@ -44,3 +46,15 @@ def test_city_mismatch_sorts_no_transactions(spark, tables):
         plan = "\n".join(_plan(found))
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
         assert sorted(r.txn_id for r in found.collect()) == [1, 3, 5, 7, 9, 11]
+
+
+def test_city_mismatch_stream_sorts_no_transactions(spark, tables, scratch, capsys):
+    txns, accounts, _ = tables
+    txns.write.parquet(f"{scratch}/in")
+    with settings(spark, NO_BROADCAST):
+        query = Q.city_mismatch_stream(spark.readStream.schema(S.TRANSACTIONS).parquet(f"{scratch}/in"), accounts, f"{scratch}/out")
+        drain(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(r.txn_id for r in spark.read.parquet(f"{scratch}/out/data").collect()) == [1, 3, 5, 7, 9, 11]

@@ -18,6 +18,7 @@ from txnwatch.functions.hashing import seeded_choice
 from txnwatch.functions.text import fold
 from txnwatch.functions.times import epoch_micros, whole_second
 from txnwatch.operators import upkeep
+from txnwatch.operators.common import per_account
 from txnwatch.streaming.core import (
     DEFAULT_LATENESS,
     EpochTable,
@@ -76,7 +77,7 @@ def city_mismatch_stream(txns: DataFrame, accounts: DataFrame, out_dir: str, lat
     )
     t = txns.where(F.col("city").isNotNull()).withColumnRenamed("city", "txn_city")
     differs = (F.col("txn_city") != F.col("account_city")) & (fold(F.col("txn_city")) != F.col("home_key"))
-    hits = t.join(home, "account_id").where(differs)
+    hits = t.join(per_account(home), "account_id").where(differs)
     return start(_distinct_stream(hits, lateness).select(*CITY_COLUMNS), out_dir, "append")
 
 
