@@ -58,3 +58,8 @@ def test_city_mismatch_stream_sorts_no_transactions(spark, tables, scratch, caps
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert sorted(r.txn_id for r in spark.read.parquet(f"{scratch}/out/data").collect()) == [1, 3, 5, 7, 9, 11]
+
+
+def test_successive_transactions_are_windowed_in_unmerged_partitions(tables):
+    lines = _plan(detect.rapid_successive(tables[0], limit=None))
+    assert any("hashpartitioning(account_id" in line and "REPARTITION_BY_NUM" in line for line in lines)
