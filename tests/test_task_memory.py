@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from txnwatch import schema as S
-from txnwatch.operators import audit, detect
+from txnwatch.operators import audit, detect, rules
 from txnwatch.session import settings
 from txnwatch.streaming import queries as Q
 from txnwatch.streaming.core import drain
@@ -63,3 +63,8 @@ def test_city_mismatch_stream_sorts_no_transactions(spark, tables, scratch, caps
 def test_successive_transactions_are_windowed_in_unmerged_partitions(tables):
     lines = _plan(detect.rapid_successive(tables[0], limit=None))
     assert any("hashpartitioning(account_id" in line and "REPARTITION_BY_NUM" in line for line in lines)
+
+
+def test_rule_hits_are_deduplicated_in_unmerged_partitions(tables):
+    lines = _plan(rules.rule_engine_alerts(*tables[:2]))
+    assert not any("REPARTITION_BY_COL" in line and "hashpartitioning(txn_id" in line for line in lines)
