@@ -68,3 +68,8 @@ def test_successive_transactions_are_windowed_in_unmerged_partitions(tables):
 def test_rule_hits_are_deduplicated_in_unmerged_partitions(tables):
     lines = _plan(rules.rule_engine_alerts(*tables[:2]))
     assert not any("REPARTITION_BY_COL" in line and "hashpartitioning(txn_id" in line for line in lines)
+
+
+def test_rule_engine_keeps_accounts_and_not_transactions_for_its_join(spark, tables):
+    with settings(spark, NO_BROADCAST):
+        assert any("ShuffledHashJoin" in line and "BuildRight" in line for line in _plan(rules.rule_engine_alerts(*tables[:2])))
