@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import tables_dir
 from txnwatch import jobs
 from txnwatch.operators import detect, model, rules
+from txnwatch.sources import BankTables
 
 BATCH_QUERIES = [
     "volume_by_account_type", "high_frequency_accounts", "amount_outliers", "rapid_successive", "city_mismatch",
@@ -107,3 +108,11 @@ def test_recent_alerts_read_few_days_and_shuffle_only_alerted_transactions(spark
     plan = plan_of(jobs.recent_alerts(spark, root))
     assert re.search(r"Filter .*txn_date#\d+ >= 2024-", plan)
     assert not re.search(r"Exchange hashpartitioning\(txn_id#\d+L, account_id", plan)
+
+
+def test_flag_model_sums_accounts_up_from_the_rows_it_has_shuffled(spark, root):
+    t = BankTables.load(spark, root)
+    rows = model.training_rows(t.txns, t.accounts)
+    rows.collect()
+    plan = plan_of(rows)
+    assert "ReusedExchange" in plan and "hashpartitioning(txn_id" not in plan

@@ -5,8 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Partitions over which the transactions of one account are spread to sum them up.
+ACCOUNT_PARTS = 16
+
 
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` dealt by ``keys`` to as many partitions as the session has for shuffles.
@@ -37,6 +41,17 @@ def distinct_txns(tx: DataFrame, *columns: str) -> DataFrame:
     return projected.dropDuplicates(["txn_id"])
 
 
+def distinct_near_account(txns: DataFrame) -> DataFrame:
+    """``txns`` without copies, each account's in a few partitions.
+
+    So little is left to shuffle once each partition has summed up its part of an account, and
+    no partition holds a whole hot account. All columns tell copies apart. Steps that
+    start from the same ``txns`` share one shuffle.
+    """
+    part = F.pmod(F.xxhash64("txn_id"), F.lit(ACCOUNT_PARTS)).cast("int")
+    return deal(txns.withColumn("part", part), "account_id", "part").distinct().drop("part")
+
+
 def top(df: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
     """The first ``limit`` rows in ``order`` (a per-partition top-k then a merge).
 
