@@ -8,6 +8,7 @@ import random
 import pytest
 
 from tests.test_incidents import random_txns
+from txnwatch.operators import history
 from txnwatch.operators.history import txn_history_features
 
 
@@ -31,3 +32,12 @@ def test_features_equal_a_plain_loop(spark, seed, span, bucket_hours):
         city = fold(cities[r["txn_id"]])
         want.append(None if city is None else city not in {fold(cities[x["txn_id"]]) for x in before})
         assert list(got[r["txn_id"]])[2:] == want
+
+
+def test_accounts_that_fit_a_task_are_shuffled_once_and_get_the_same_features(spark):
+    _, table = random_txns(spark, 4, 60 * 86_400, accounts=5, n=300)
+    table = table.unionByName(table.limit(20))
+    once = history._whole_history(table)
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    in_pieces = history._crowded_history(table, 24)
+    assert once.count() == 300 and once.exceptAll(in_pieces).count() == 0

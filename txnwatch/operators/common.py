@@ -52,6 +52,16 @@ def distinct_near_account(txns: DataFrame) -> DataFrame:
     return deal(txns.withColumn("part", part), "account_id", "part").distinct().drop("part")
 
 
+def crowded_accounts(tx: DataFrame) -> list[int]:
+    """The accounts with more transactions than an average shuffle partition, and a few others.
+
+    They are at most as many as there are such partitions.
+    """
+    parts = int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = tx.select("account_id").freqItems(["account_id"], min(1.0, max(1 / parts, 0.0001))).first()
+    return list(found[0] or [])
+
+
 def top(df: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
     """The first ``limit`` rows in ``order`` (a per-partition top-k then a merge).
 
